@@ -66,7 +66,7 @@ def archive_view(trades: DataFrame) -> DataFrame:
     aggregate, which Spark pre-aggregates per partition, so a trade_id that is
     redelivered many times never lands whole in one task.
     """
-    cols = [c for c in trades.columns if c != "trade_id"]
+    cols = [c for c in trades.columns if c not in ("trade_id", "ingested_at")]
     latest = F.max(F.struct("ingested_at", *cols)).alias("d")
     return (
         trades.where(F.col("trade_id").isNotNull())

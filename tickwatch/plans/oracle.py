@@ -18,7 +18,8 @@ _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 # Files that are only included by others, not results of a job of their own.
 FRAGMENTS = {"one_minute_bars", "bar_alerts", "archive", "daily_features",
              "feature_sequences", "scaled_sequences", "stand_in_errors",
-             "latest_alerts", "decoded_alerts", "decoded_trades", "training_sequences"}
+             "latest_alerts", "decoded_alerts", "decoded_trades", "training_sequences",
+             "recent_features"}
 
 
 @cache
