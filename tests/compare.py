@@ -105,10 +105,36 @@ def assert_same(df, con, sql: str, json_columns=("metadata",), digits: int = 8,
         return len(a)
     a = normalised(scols, srows, json_columns, digits)
     b = normalised(dcols, drows, json_columns, digits)
-    assert a == b, _diff(a, b)
+    if a != b:
+        only_a, only_b = a - b, b - a
+        left = _match_close(list(only_a.elements()), list(only_b.elements()))
+        assert not left, _diff(only_a, only_b)
     return sum(a.values())
 
 
+def _close(x, y, rel: float = 1e-6) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q, rel) for p, q in zip(x, y))
+    return x == y
+
+
+def _match_close(only_a: list, only_b: list) -> list:
+    """Pair rows that differ only by float rounding; return what stays unpaired."""
+    if len(only_a) != len(only_b):
+        return only_a or only_b
+    pool = list(only_b)
+    for row in only_a:
+        for i, other in enumerate(pool):
+            if _close(row, other):
+                pool.pop(i)
+                break
+        else:
+            return [row]
+    return pool
+
+
 def _diff(a: Counter, b: Counter) -> str:
     only_a = list((a - b).items())[:5]
     only_b = list((b - a).items())[:5]
