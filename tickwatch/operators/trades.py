@@ -136,15 +136,17 @@ def ingest_counts(trades: DataFrame) -> DataFrame:
     return trades.agg(F.count(F.lit(1)).alias("rows"), F.count("anomaly_type").alias("labelled"))
 
 
-def running_stats(trades: DataFrame, arrival: str | Column = "ingested_at",
-                  bucket: str = "1 hour") -> DataFrame:
-    """Per symbol in time order: cumulative volume, running average price, position.
+def running_totals(trades: DataFrame, arrival: str | Column = "ingested_at",
+                   bucket: str = "1 hour") -> DataFrame:
+    """Per row, the symbol's totals so far in ``(timestamp, trade_id, arrival)`` order.
 
-    Order is ``(timestamp, trade_id, arrival)``; rows without an event time
-    are left out and a NULL symbol is its own group. A single window over a
-    whole symbol would sort a heavily traded instrument in one task, so the
-    scan runs in two levels: positions and sums within ``(symbol, time
-    bucket)``, plus the totals of the symbol's earlier buckets, which come
+    Adds ``run_volume`` (sum of non-NULL volumes, NULL while none),
+    ``run_price_sum``, ``run_price_count`` and ``run_rows``. Rows without an
+    event time are left out and a NULL symbol is its own group.
+
+    A single window over a whole symbol would sort a heavily traded instrument
+    in one task, so the scan runs in two levels: running sums within
+    ``(symbol, time bucket)``, plus the totals of the symbol's earlier buckets
     from a small per-bucket table. The result equals the one-window result.
     """
     arr = F.col(arrival) if isinstance(arrival, str) else arrival
@@ -152,8 +154,7 @@ def running_stats(trades: DataFrame, arrival: str | Column = "ingested_at",
     rows = (trades.where(F.col("timestamp").isNotNull())
             .withColumns({"__arr": arr,
                           "__bucket": F.window("timestamp", bucket).start}))
-    order = ["timestamp", "trade_id", "__arr"]
-    within = Window.partitionBy("symbol", "__bucket").orderBy(*order)
+    within = Window.partitionBy("symbol", "__bucket").orderBy("timestamp", "trade_id", "__arr")
     upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = rows.select(
         "*",
@@ -174,15 +175,34 @@ def running_stats(trades: DataFrame, arrival: str | Column = "ingested_at",
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("__n0"))
     joined = local.join(offsets, local["symbol"].eqNullSafe(offsets["__s"])
                         & (local["__bucket"] == offsets["__b"]), "inner")
-
-    def add_nullable(a, b):
-        return F.when(F.col(a).isNull(), F.col(b)).when(F.col(b).isNull(), F.col(a)) \
-            .otherwise(F.col(a) + F.col(b))
-
     return joined.select(
         *cols,
-        add_nullable("__vs0", "__vs").alias("cumulative_volume"),
-        F.try_divide(add_nullable("__ps0", "__ps"), F.col("__pc0") + F.col("__pc"))
-        .alias("running_avg_price"),
-        (F.col("__n0") + F.col("__n")).cast("bigint").alias("trade_sequence"),
+        plus_nullable("__vs0", "__vs").alias("run_volume"),
+        plus_nullable("__ps0", "__ps").alias("run_price_sum"),
+        (F.col("__pc0") + F.col("__pc")).alias("run_price_count"),
+        (F.col("__n0") + F.col("__n")).cast("bigint").alias("run_rows"),
+    )
+
+
+def plus_nullable(a: str, b: str) -> Column:
+    """``a + b`` where a NULL side counts as absent (NULL only when both are)."""
+    return F.when(F.col(a).isNull(), F.col(b)).when(F.col(b).isNull(), F.col(a)) \
+        .otherwise(F.col(a) + F.col(b))
+
+
+def running_stats(trades: DataFrame, arrival: str | Column = "ingested_at",
+                  bucket: str = "1 hour") -> DataFrame:
+    """Per symbol in time order: cumulative volume, running average price, position.
+
+    Order is ``(timestamp, trade_id, arrival)``; see :func:`running_totals`.
+    """
+    return finish_running_stats(running_totals(trades, arrival, bucket), trades.columns)
+
+
+def finish_running_stats(totals: DataFrame, columns: list[str]) -> DataFrame:
+    return totals.select(
+        *columns,
+        F.col("run_volume").alias("cumulative_volume"),
+        F.try_divide(F.col("run_price_sum"), F.col("run_price_count")).alias("running_avg_price"),
+        F.col("run_rows").alias("trade_sequence"),
     )

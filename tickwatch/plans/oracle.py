@@ -19,7 +19,7 @@ _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 FRAGMENTS = {"one_minute_bars", "bar_alerts", "archive", "daily_features",
              "feature_sequences", "scaled_sequences", "stand_in_errors",
              "latest_alerts", "decoded_alerts", "decoded_trades", "training_sequences",
-             "recent_features", "stored_increments"}
+             "recent_features", "stored_increments", "decoded_bars"}
 
 
 @cache

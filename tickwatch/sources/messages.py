@@ -20,7 +20,8 @@ ISO_MICROS_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 def read_topic_stream(spark: SparkSession, source: str, *, path: str | None = None,
                       bootstrap_servers: str | None = None, topic: str | None = None,
-                      max_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
+                      max_per_trigger: int | None = None, options: dict | None = None,
+                      file_pattern: str | None = None) -> DataFrame:
     """Subscribe to a topic from the earliest offset; raw records, nothing decoded.
 
     ``source="kafka"`` needs the Kafka connector on the classpath and reads
@@ -40,6 +41,8 @@ def read_topic_stream(spark: SparkSession, source: str, *, path: str | None = No
         return reader.load()
     if source == "files":
         reader = spark.readStream.schema(TOPIC_RECORD)
+        if file_pattern:
+            reader = reader.option("pathGlobFilter", file_pattern)
         if max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_per_trigger)
         for k, v in (options or {}).items():
