@@ -36,13 +36,14 @@ def window_bars(trades: DataFrame, duration: str = "1 minute",
     """Tumbling bars per symbol: ``[window_start, window_end)``.
 
     Open and close are the prices of the first and last trade by
-    ``(timestamp, trade_id, arrival)``. Rows without an event time are left
+    ``(timestamp, trade_id, arrival)``; rows tied on all three are ordered by
+    price (NULL first), so the result never depends on partitioning. Rows without an event time are left
     out; NULL symbols form their own group. Empty windows give no row.
     ``price_change_pct`` is open-to-close in percent (NULL for a zero or NULL
     open) and ``volatility`` is deviation over mean (0 when the mean is not
     positive; NULL deviation for fewer than two prices stays NULL).
     """
-    order = F.struct("timestamp", "trade_id", arrival)
+    order = F.struct("timestamp", "trade_id", arrival, "price")
     bars = (
         trades.where(F.col("timestamp").isNotNull())
         .groupBy("symbol", F.window("timestamp", duration).alias("window"))

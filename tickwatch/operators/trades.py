@@ -154,7 +154,9 @@ def running_totals(trades: DataFrame, arrival: str | Column = "ingested_at",
     rows = (trades.where(F.col("timestamp").isNotNull())
             .withColumns({"__arr": arr,
                           "__bucket": F.window("timestamp", bucket).start}))
-    within = Window.partitionBy("symbol", "__bucket").orderBy("timestamp", "trade_id", "__arr")
+    # Rows tied on the order key are ranked by their remaining fields (NULL first).
+    ties = [c for c in cols if c not in ("symbol", "timestamp", "trade_id") and c != arrival]
+    within = Window.partitionBy("symbol", "__bucket").orderBy("timestamp", "trade_id", "__arr", *ties)
     upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = rows.select(
         "*",
