@@ -244,8 +244,12 @@ def register_model(registry: DataFrame, registration: DataFrame, created_at=None
     ``ValueError`` when any registration repeats a stored version.
     """
     reg = registration
-    if "active" not in reg.columns:
-        reg = reg.withColumn("active", F.lit(True))
+    optional = {"accuracy": "double", "precision_score": "double", "recall": "double",
+                "f1_score": "double", "model_path": "string", "hyperparameters": "string",
+                "active": "boolean"}
+    for c, t in optional.items():
+        if c not in reg.columns:
+            reg = reg.withColumn(c, F.lit(None).cast(t))
     hp = F.col("hyperparameters")
     if dict(reg.dtypes).get("hyperparameters", "string").startswith("map"):
         hp = F.to_json(hp)
