@@ -273,8 +273,8 @@ def test_running_stats_matches_brute_force(spark):
 
 
 def test_injection_is_repeatable(spark, golden):
-    big = golden.select("*", F.explode(F.sequence(F.lit(0), F.lit(199))).cast("string").alias("n")) \
-        .withColumn("trade_id", F.concat("trade_id", F.lit("_"), "n")).drop("n") \
+    big = golden.select("*", F.explode(F.sequence(F.lit(0), F.lit(199))).alias("n")) \
+        .withColumn("trade_id", F.concat("trade_id", F.lit("_"), F.col("n").cast("string"))).drop("n") \
         .withColumn("anomaly_type", F.lit(None).cast("string"))
     a = TR.inject_scenarios(big, seed=1, rate=0.5)
     b = TR.inject_scenarios(big.repartition(5), seed=1, rate=0.5)

@@ -9,7 +9,7 @@ SELECT new_symbol AS symbol, symbol_full,
        CASE WHEN matched THEN i_name ELSE name END AS name, price, volume,
        CASE WHEN matched AND base > 0 THEN
          CASE WHEN isfinite((price - base) / base * 100)
-              THEN round(((price - base) / base * 100)::VARCHAR::DECIMAL(38,10), 2)::DOUBLE
+              THEN round(((price - base) / base * 100)::VARCHAR::DECIMAL(38,20), 2)::DOUBLE
               ELSE (price - base) / base * 100 END
        END AS price_change_pct,
        "timestamp",
