@@ -32,3 +32,22 @@ def load_isolation_forest(spark: SparkSession, path: str) -> tuple[IsolationFore
     scaler = SequenceScaler.from_frame(spark.read.parquet(f"{path}/scaler"))
     model = IsolationForestModel(nodes, p["sample_size"], p["threshold"], p["n_trees"], p["seed"])
     return model, scaler
+
+
+def save_autoencoder(spark: SparkSession, model, scaler: SequenceScaler, path: str) -> str:
+    """Weights (one row per tensor), threshold and scaler of a recurrent autoencoder."""
+    path = path.rstrip("/")
+    model.to_frame(spark).write.mode("overwrite").parquet(f"{path}/weights")
+    (spark.createDataFrame([(model.threshold,)], "threshold double")
+     .write.mode("overwrite").parquet(f"{path}/params"))
+    scaler.to_frame(spark).write.mode("overwrite").parquet(f"{path}/scaler")
+    return path
+
+
+def load_autoencoder(spark: SparkSession, path: str):
+    from .autoencoder import AutoencoderModel
+
+    path = path.rstrip("/")
+    threshold = spark.read.parquet(f"{path}/params").first()["threshold"]
+    model = AutoencoderModel.from_frame(spark.read.parquet(f"{path}/weights"), threshold)
+    return model, SequenceScaler.from_frame(spark.read.parquet(f"{path}/scaler"))

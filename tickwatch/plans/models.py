@@ -74,3 +74,46 @@ def score_autoencoder(spark: SparkSession, root: str) -> DataFrame:
 
 def score_summary(spark: SparkSession, root: str) -> DataFrame:
     return RC.score_summary(score_autoencoder(spark, root), score="error")
+
+
+def fit_autoencoder(spark: SparkSession, root: str) -> DataFrame:
+    """Trains the recurrent autoencoder on the training sequences; loss per epoch."""
+    from ..models import autoencoder as AE
+
+    scaled, _ = _training(spark, root)
+    _, history = AE.fit_autoencoder(scaled, batch_size=16)
+    return history
+
+
+def autoencoder_job(spark: SparkSession, root: str) -> DataFrame:
+    """Train, calibrate the 99th-percentile error threshold, save, and score the sequences."""
+    from ..models import autoencoder as AE
+    from ..models.store import save_autoencoder
+    from ..session import scratch_path
+
+    scaled, scaler = _training(spark, root)
+    model, _ = AE.fit_autoencoder(scaled, batch_size=16)
+    AE.calibrate(scaled, model)
+    save_autoencoder(spark, model, scaler, scratch_path(spark, "models/autoencoder"))
+    return AE.score_autoencoder(scaled, model)
+
+
+def persist_model(spark: SparkSession, root: str) -> DataFrame:
+    """Saves the fitted forest with its scaler, loads it back and scores with both.
+
+    Returns each training sequence's score from the fitted and from the
+    reloaded model; they agree exactly when the round trip is lossless.
+    """
+    from ..models.store import load_isolation_forest, save_isolation_forest
+    from ..session import scratch_path
+
+    scaled, scaler = _training(spark, root)
+    flat = scaling.flatten_sequences(scaled)
+    model = IF.fit_isolation_forest(flat, KEYS)
+    path = save_isolation_forest(spark, model, scaler, scratch_path(spark, "models/isolation_forest"))
+    loaded, loaded_scaler = load_isolation_forest(spark, path)
+    rescaled = scaling.apply_scaler(training_sequences(read_table(spark, root, "daily_bars")), loaded_scaler)
+    before = IF.score_isolation_forest(flat, model, KEYS).withColumnRenamed("score", "fitted_score")
+    after = IF.score_isolation_forest(scaling.flatten_sequences(rescaled), loaded, KEYS) \
+        .select(*KEYS, F.col("score").alias("reloaded_score"), F.col("is_anomaly").alias("reloaded_flag"))
+    return before.join(after, KEYS)
