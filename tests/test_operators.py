@@ -299,3 +299,34 @@ def test_load_instruments_settles_chains(spark):
     added = {r.symbol: r.symbol_full for r in result.collect()}
     assert added == {"AAA": "AAA.XQ", "BBB": "F1", "CCC": "F2", "EEE": "F8"}
     assert sorted(r.line_no for r in rejected.collect()) == [2, 4, 6, 7]
+
+
+def test_autoencoder_loss_falls_across_shards(spark, tmp_path):
+    from tickwatch.models import autoencoder as AE
+    from tickwatch.models.store import load_autoencoder, save_autoencoder
+
+    rng = np.random.default_rng(5)
+    base = np.sin(np.linspace(0, 3, 6))[:, None] * np.ones((6, 3))
+    rows = [(f"S{i}", dt.date(2025, 1, 1) + dt.timedelta(days=i),
+             (base + rng.normal(0, 0.1, (6, 3))).tolist()) for i in range(60)]
+    seqs = spark.createDataFrame(rows, "symbol string, end_date date, sequence array<array<double>>")
+    model, history = AE.fit_autoencoder(seqs, epochs=6, batch_size=8, shards=3, patience=10)
+    losses = [r.train_loss for r in history.orderBy("epoch").collect()]
+    assert len(losses) == 6 and losses[-1] < losses[0]
+    AE.calibrate(seqs, model)
+    scores = AE.score_autoencoder(seqs, model)
+    assert scores.count() == 60 and scores.where("is_anomaly").count() <= 2
+    scaler = scaling.fit_scaler(seqs)
+    loaded, _ = load_autoencoder(spark, save_autoencoder(spark, model, scaler, str(tmp_path / "ae")))
+    again = AE.score_autoencoder(seqs, loaded).select("symbol", F.col("error").alias("e2"))
+    joined = scores.join(again, "symbol").collect()
+    assert all(r.error == r.e2 for r in joined)
+
+
+def test_unfitted_autoencoder_refuses_to_score(spark):
+    from tickwatch.models import autoencoder as AE
+
+    seqs = spark.createDataFrame([("S", dt.date(2025, 1, 1), [[1.0]])],
+                                 "symbol string, end_date date, sequence array<array<double>>")
+    with pytest.raises(ValueError):
+        AE.score_autoencoder(seqs, AE.AutoencoderModel(AE.init_weights(1)))
