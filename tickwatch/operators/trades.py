@@ -109,9 +109,11 @@ def backtest_scenarios(labelled: DataFrame, rules=None, duration: str = "1 minut
     rules = list(RuleRegistry.default() if rules is None else rules)
     bars = window_bars(labelled, duration, arrival)
     alerts = apply_rules(bars, rules).select("symbol", "window_start", "alert_type")
-    quiet = bars.join(alerts, ["symbol", "window_start"], "left_anti") \
-        .select("symbol", "window_start", F.lit(None).cast("string").alias("alert_type"))
     # A bar key can hold a NULL symbol, so keys are matched NULL-safely.
+    same_bar = [bars["symbol"].eqNullSafe(alerts["symbol"]),
+                bars["window_start"] == alerts["window_start"]]
+    quiet = bars.join(alerts, same_bar, "left_anti") \
+        .select("symbol", "window_start", F.lit(None).cast("string").alias("alert_type"))
     raised = alerts.unionByName(quiet)
     timed = labelled.where(F.col("timestamp").isNotNull())
     labels = (timed.groupBy("symbol", F.window("timestamp", duration).start.alias("window_start"),
