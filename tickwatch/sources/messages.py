@@ -26,8 +26,9 @@ def read_topic_stream(spark: SparkSession, source: str, *, path: str | None = No
 
     ``source="kafka"`` needs the Kafka connector on the classpath and reads
     ``topic`` from ``bootstrap_servers``. ``source="files"`` reads Parquet
-    files with the same seven columns from ``path``, which is how records are
-    replayed offline and in tests.
+    files with the same seven columns from the folder ``path`` (only names
+    matching ``file_pattern``, when given), which is how records are replayed
+    offline and in tests.
     """
     if source == "kafka":
         reader = (spark.readStream.format("kafka")
