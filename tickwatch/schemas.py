@@ -87,7 +87,7 @@ MODEL_VERSION_COLUMNS = [
     "hyperparameters", "created_at",
 ]
 
-# Model feature order for sequences; part of the model contract.
+# Model feature order for sequences; saved models depend on it.
 SEQUENCE_FEATURES = [
     "close_price", "total_volume", "price_change_pct", "volatility",
     "ma5_price", "ma5_volume", "price_momentum", "volume_ratio",
