@@ -153,12 +153,18 @@ def running_totals(trades: DataFrame, arrival: str | Column = "ingested_at",
     """
     arr = F.col(arrival) if isinstance(arrival, str) else arrival
     cols = trades.columns
+    # NULL-free key columns stand for the (nullable) symbol, so partitioning,
+    # aggregation and the offset join all use plain equality on the same keys
+    # and the raw rows are shuffled only once.
+    keys = ["__sn", "__sv", "__bucket"]
     rows = (trades.where(F.col("timestamp").isNotNull())
             .withColumns({"__arr": arr,
+                          "__sn": F.col("symbol").isNull(),
+                          "__sv": F.coalesce(F.col("symbol"), F.lit("")),
                           "__bucket": F.window("timestamp", bucket).start}))
     # Rows tied on the order key are ranked by their remaining fields (NULL first).
     ties = [c for c in cols if c not in ("symbol", "timestamp", "trade_id") and c != arrival]
-    within = Window.partitionBy("symbol", "__bucket").orderBy("timestamp", "trade_id", "__arr", *ties)
+    within = Window.partitionBy(*keys).orderBy("timestamp", "trade_id", "__arr", *ties)
     upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = rows.select(
         "*",
@@ -167,18 +173,18 @@ def running_totals(trades: DataFrame, arrival: str | Column = "ingested_at",
         F.count("price").over(upto).alias("__pc"),
         F.row_number().over(within).alias("__n"),
     )
-    totals = (rows.groupBy("symbol", "__bucket").agg(
+    # Bucket totals come from the already-partitioned window output: no new shuffle.
+    totals = local.groupBy(*keys).agg(
         F.sum("volume").alias("vs"), F.sum("price").alias("ps"),
-        F.count("price").alias("pc"), F.count(F.lit(1)).alias("n")))
-    before = Window.partitionBy("symbol").orderBy("__bucket") \
+        F.count("price").alias("pc"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("__sn", "__sv").orderBy("__bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        F.col("symbol").alias("__s"), F.col("__bucket").alias("__b"),
+        *keys,
         F.sum("vs").over(before).alias("__vs0"), F.sum("ps").over(before).alias("__ps0"),
         F.coalesce(F.sum("pc").over(before), F.lit(0)).alias("__pc0"),
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("__n0"))
-    joined = local.join(offsets, local["symbol"].eqNullSafe(offsets["__s"])
-                        & (local["__bucket"] == offsets["__b"]), "inner")
+    joined = local.join(offsets, keys, "inner")
     return joined.select(
         *cols,
         plus_nullable("__vs0", "__vs").alias("run_volume"),

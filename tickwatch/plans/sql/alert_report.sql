@@ -1,3 +1,3 @@
-SELECT symbol, alert_type, severity, format('{:,.2f}', avg_price) AS price,
+SELECT symbol, alert_type, severity, CASE WHEN isnan(avg_price) THEN 'NaN' ELSE format('{:,.2f}', avg_price) END AS price,
        format('{:,}', total_volume) AS volume, description
 FROM {{bar_alerts}}

@@ -24,6 +24,11 @@ def window_bars(spark: SparkSession, root: str) -> DataFrame:
     return _bars(spark, root)
 
 
+def bar_report(spark: SparkSession, root: str) -> DataFrame:
+    """The one-minute bars as the monitor shows them: figures as text."""
+    return B.bar_report(_bars(spark, root))
+
+
 def daily_bars_from_trades(spark: SparkSession, root: str) -> DataFrame:
     """Daily bars per symbol and UTC date over the trade archive view."""
     return B.daily_bars_from_trades(read_table(spark, root, "trade_ticks"))

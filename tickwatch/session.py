@@ -67,3 +67,27 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's outputs."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def size_for_input(spark: SparkSession, input_bytes: int, total_cores: int,
+                   partition_bytes: int = 256 * 1024 * 1024) -> int:
+    """Scan and shuffle partitioning for a run over ``input_bytes`` of Parquet.
+
+    Scans split files into ``partition_bytes`` pieces; the first shuffle gets
+    one partition per ``partition_bytes`` of input (at least two per core, at
+    most 200,000), which adaptive execution then coalesces to its advisory size
+    or splits where a key is skewed. Returns the shuffle partition count.
+    """
+    partitions = max(2 * total_cores, min(200_000, -(-input_bytes // partition_bytes)))
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return partitions
