@@ -330,3 +330,17 @@ def test_unfitted_autoencoder_refuses_to_score(spark):
                                  "symbol string, end_date date, sequence array<array<double>>")
     with pytest.raises(ValueError):
         AE.score_autoencoder(seqs, AE.AutoencoderModel(AE.init_weights(1)))
+
+
+def test_search_prunes_archive_dates(spark, golden, tmp_path):
+    from tickwatch.operators import lookups as L
+
+    archive, _ = ST.upsert_trades(golden.withColumn("ingested_at", F.col("timestamp")))
+    path = str(tmp_path / "archive")
+    archive.withColumn("event_date", F.to_date("timestamp")).write.partitionBy("event_date").parquet(path)
+    stored = spark.read.parquet(path)
+    found = L.search_trades(stored, start_time="2025-01-02 10:00:40", end_time="2025-01-02 10:00:50")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert [r.trade_id for r in found.collect()] == ["AAA_1", "EEE_9", "BBB_3"]
+    assert [r.rank for r in found.collect()] == [1, 2, 3]

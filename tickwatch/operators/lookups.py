@@ -39,10 +39,16 @@ def search_trades(archive: DataFrame, symbol: str | None = None, start_time=None
     if size > max_size:
         raise ValueError(f"size {size} is over the limit of {max_size}")
     df = _filtered(archive, symbol=symbol)
+    # A stored archive partitioned by event date is pruned to the dates in range.
+    dated = "event_date" in archive.columns
     if _given(start_time):
         df = df.where(F.col("timestamp") >= F.lit(start_time).cast("timestamp"))
+        if dated:
+            df = df.where(F.col("event_date") >= F.to_date(F.lit(start_time).cast("timestamp")))
     if _given(end_time):
         df = df.where(F.col("timestamp") <= F.lit(end_time).cast("timestamp"))
+        if dated:
+            df = df.where(F.col("event_date") <= F.to_date(F.lit(end_time).cast("timestamp")))
     order = [F.col("timestamp").desc_nulls_last(), F.col("trade_id").asc_nulls_first()]
     return _ranked(df.orderBy(*order).limit(size), order)
 

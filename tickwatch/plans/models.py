@@ -39,15 +39,18 @@ def score_isolation_forest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def isolation_forest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Fit, score and save the forest with its scaler; returns the scores."""
+    """Fit, score and save the forest with its scaler and flag summary; returns the scores."""
     from ..models.store import save_isolation_forest
     from ..session import scratch_path
 
     scaled, scaler = _training(spark, root)
     flat = scaling.flatten_sequences(scaled)
     model = IF.fit_isolation_forest(flat, KEYS)
-    save_isolation_forest(spark, model, scaler, scratch_path(spark, "models/isolation_forest"))
-    return IF.score_isolation_forest(flat, model, KEYS)
+    path = save_isolation_forest(spark, model, scaler, scratch_path(spark, "models/isolation_forest"))
+    scores = IF.score_isolation_forest(flat, model, KEYS)
+    # The flag summary (samples, anomalies, rate, score range) is kept with the model.
+    RC.score_summary(scores).write.mode("overwrite").parquet(f"{path}/summary")
+    return scores
 
 
 def reconstruction_error(spark: SparkSession, root: str) -> DataFrame:
