@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import as_timestamp
 from .bars import window_bars
 from .joins import join_small
-from .rules import RuleRegistry, apply_rules
+from .rules import RuleRegistry, match_labels
 
 
 def add_time_columns(trades: DataFrame, as_of=None) -> DataFrame:
@@ -108,20 +108,19 @@ def backtest_scenarios(labelled: DataFrame, rules=None, duration: str = "1 minut
     """
     rules = list(RuleRegistry.default() if rules is None else rules)
     bars = window_bars(labelled, duration, arrival)
-    alerts = apply_rules(bars, rules).select("symbol", "window_start", "alert_type")
-    # A bar key can hold a NULL symbol, so keys are matched NULL-safely.
-    same_bar = [bars["symbol"].eqNullSafe(alerts["symbol"]),
-                bars["window_start"] == alerts["window_start"]]
-    quiet = bars.join(alerts, same_bar, "left_anti") \
-        .select("symbol", "window_start", F.lit(None).cast("string").alias("alert_type"))
-    raised = alerts.unionByName(quiet)
+    # One row per bar and raised type, or one row with a NULL type for a quiet
+    # bar, in a single pass over the bars.
+    raised = bars.select(
+        F.col("symbol").isNull().alias("__sn"), F.coalesce("symbol", F.lit("")).alias("__sv"),
+        "window_start",
+        F.explode_outer(F.transform(match_labels(rules), lambda m: m["alert_type"])).alias("alert_type"))
     timed = labelled.where(F.col("timestamp").isNotNull())
-    labels = (timed.groupBy("symbol", F.window("timestamp", duration).start.alias("window_start"),
+    labels = (timed.groupBy(F.col("symbol").isNull().alias("__sn"),
+                            F.coalesce("symbol", F.lit("")).alias("__sv"),
+                            F.window("timestamp", duration).start.alias("window_start"),
                             "anomaly_type")
               .agg(F.count(F.lit(1)).alias("n")))
-    on = [labels["symbol"].eqNullSafe(raised["symbol"]),
-          labels["window_start"] == raised["window_start"]]
-    per_bar = labels.join(raised, on, "inner").select(labels["anomaly_type"], raised["alert_type"], "n")
+    per_bar = labels.join(raised, ["__sn", "__sv", "window_start"], "inner")
     counted = per_bar.groupBy("anomaly_type", "alert_type").agg(
         F.sum("n").alias("trades"), F.count(F.lit(1)).alias("bars"))
     untimed = (labelled.where(F.col("timestamp").isNull()).groupBy("anomaly_type")
