@@ -64,16 +64,19 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
 
 def read_batches(spark: SparkSession, root: str, schema: str | None = None,
                  fmt: str = "parquet", before: int | None = None) -> DataFrame | None:
-    """All micro-batch folders under ``root`` (with a ``batch_id`` column), or None."""
-    from py4j.protocol import Py4JJavaError
+    """All micro-batch folders under ``root`` (with a ``batch_id`` column), or None.
+
+    None means no batch has been written yet (the folder is missing or empty).
+    """
+    from pyspark.errors import AnalysisException
 
     reader = spark.read.format(fmt)
     if schema:
         reader = reader.schema(schema)
     try:
         df = reader.option("basePath", root).load(root)
-    except Exception as e:  # an empty or missing folder has no batches yet
-        if isinstance(e, Py4JJavaError) or "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER" in str(e):
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
     if before is not None:
