@@ -47,11 +47,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     Overwrites use dynamic partition overwrite, so only the partitions present
     in ``df`` are replaced. Never point ``path`` at a table that ``df`` reads.
     """
-    spark = df.sparkSession
     writer = df.write.mode(mode)
     if partition_by:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
 
 
