@@ -344,3 +344,48 @@ def test_search_prunes_archive_dates(spark, golden, tmp_path):
     assert "PartitionFilters: [isnotnull(event_date" in plan
     assert [r.trade_id for r in found.collect()] == ["AAA_1", "EEE_9", "BBB_3"]
     assert [r.rank for r in found.collect()] == [1, 2, 3]
+
+
+def test_autoencoder_gradients_match_finite_differences():
+    from tickwatch.models import autoencoder as AE
+
+    w = AE.init_weights(3, seed=1)
+    x = np.random.default_rng(0).normal(size=(4, 5, 3))
+    _, grads = AE.loss_and_grads(w, x)
+    rng = np.random.default_rng(2)
+    for name in w:
+        for _ in range(3):
+            idx = tuple(int(rng.integers(0, n)) for n in w[name].shape)
+            old = w[name][idx]
+            w[name][idx] = old + 1e-5
+            up, _ = AE.loss_and_grads(w, x)
+            w[name][idx] = old - 1e-5
+            down, _ = AE.loss_and_grads(w, x)
+            w[name][idx] = old
+            assert (up - down) / 2e-5 == pytest.approx(grads[name][idx], rel=1e-4, abs=1e-9)
+
+
+def test_forest_survives_save_and_load(spark, tmp_path):
+    from tickwatch.models.store import load_isolation_forest, save_isolation_forest
+
+    rng = np.random.default_rng(9)
+    flat = spark.createDataFrame([(f"k{i}", rng.normal(0, 1, 4).tolist()) for i in range(120)],
+                                 "key string, features array<double>")
+    model = IF.fit_isolation_forest(flat, ["key"], n_trees=20, seed=3)
+    scaler = scaling.SequenceScaler((0.0,), (1.0,))
+    loaded, loaded_scaler = load_isolation_forest(spark, save_isolation_forest(spark, model, scaler,
+                                                                               str(tmp_path / "forest")))
+    assert loaded.threshold == model.threshold and loaded_scaler == scaler
+    a = {r.key: r.score for r in IF.score_isolation_forest(flat, model, ["key"]).collect()}
+    b = {r.key: r.score for r in IF.score_isolation_forest(flat, loaded, ["key"]).collect()}
+    assert a == b
+
+
+def test_two_rules_on_one_bar_under_a_single_key(golden):
+    payload = R.alert_payload(R.apply_rules(B.window_bars(golden))).coalesce(1)
+    arrival = F.struct(F.monotonically_increasing_id())
+    latest, _ = ST.upsert_alerts(payload, key=("alert_id",), arrival=arrival)
+    first = ST.pick_per_key(payload.withColumn("__a", arrival), ["alert_id"], "__a", last=False)
+    ddd = "ALERT_DDD_20250102_100000"
+    assert latest.where(F.col("alert_id") == ddd).first().alert_type == "price_manipulation"
+    assert first.where(F.col("alert_id") == ddd).first().alert_type == "volume_spike"
