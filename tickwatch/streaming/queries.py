@@ -84,6 +84,15 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None,
     return df
 
 
+def latest_batch(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The newest micro-batch folder under ``root`` (older than ``before``), or None."""
+    batches = read_batches(spark, root, before=before)
+    if batches is None:
+        return None
+    newest = batches.agg(F.max("batch_id")).first()[0]
+    return None if newest is None else batches.where(F.col("batch_id") == F.lit(newest))
+
+
 def run_available(query) -> None:
     """Drive a started query over everything available, then stop it."""
     query.processAllAvailable()
@@ -235,9 +244,11 @@ def start_running_stats(records: DataFrame, output_path: str, state_path: str, c
 
     Each micro-batch is ranked with the batch algorithm (split by symbol and
     hour, so a hot symbol is not sorted in one task) and offset by the totals
-    the symbol reached in earlier batches. Those totals are the query's state,
-    kept as a small table per batch; a replayed batch reads the state as it
-    stood before it, so a restart continues the sequence exactly.
+    the symbol reached in earlier batches. Those totals are the query's state:
+    each batch writes a snapshot of every symbol's totals (one small row per
+    symbol) and the next batch reads only the newest snapshot before it, so a
+    replayed batch sees the state as it stood and a restart continues the
+    sequence exactly.
     """
     decoded = decoded_trades(records)
     spark = records.sparkSession
@@ -248,9 +259,9 @@ def start_running_stats(records: DataFrame, output_path: str, state_path: str, c
             .withColumn("__arrival", record_order()).persist()
         try:
             local = running_totals(rows.drop(*RECORD_KEEP), arrival="__arrival")
-            prior = read_batches(spark, state_path, before=batch_id)
+            prior = latest_batch(spark, state_path, before=batch_id)
             if prior is not None:
-                prior = ST.pick_per_key(prior, ["symbol"], "batch_id").select("symbol", *sums)
+                prior = prior.select("symbol", *sums)
                 p = prior.select(F.col("symbol").alias("__s"), *[F.col(c).alias("p_" + c) for c in sums])
                 local = local.join(p, local["symbol"].eqNullSafe(p["__s"]), "left").select(
                     *[c for c in local.columns if c not in sums],
@@ -261,10 +272,14 @@ def start_running_stats(records: DataFrame, output_path: str, state_path: str, c
                     (F.coalesce(F.col("p_run_rows"), F.lit(0)) + F.col("run_rows")).alias("run_rows"))
             local = local.persist()
             write_batch(finish_running_stats(local, TRADE_FIELDS), output_path, batch_id)
-            # New state: each symbol's totals at its last row of this batch.
+            # New state: every symbol's totals, those seen in this batch at their
+            # last row, the others carried over, so a reader needs one snapshot.
             last = ST.pick_per_key(local.select("symbol", "run_rows", *[c for c in sums if c != "run_rows"]),
-                                   ["symbol"], "run_rows")
-            write_batch(last.select("symbol", *sums), state_path, batch_id)
+                                   ["symbol"], "run_rows").select("symbol", *sums)
+            if prior is not None:
+                carried = prior.join(last, prior["symbol"].eqNullSafe(last["symbol"]), "left_anti")
+                last = last.unionByName(carried)
+            write_batch(last, state_path, batch_id)
             local.unpersist()
         finally:
             rows.unpersist()
