@@ -2,8 +2,10 @@
 
 Each validator keeps every input row once and adds ``accepted`` and
 ``reasons``, the codes of the failed checks in a fixed order. A NULL passes
-every check except a not-null one; lengths count characters. All checks are
-column expressions evaluated in the scan's stage (no shuffle).
+every check except a not-null one; lengths count characters. Row checks are
+column expressions evaluated in the scan's stage; only the duplicate-key checks
+of the reference tables (instruments, the model registry) count rows per key
+with a window, one shuffle on that key.
 """
 
 from __future__ import annotations
@@ -101,3 +103,54 @@ def check_known_symbols(sources: dict[str, DataFrame], instruments: DataFrame) -
             (F.col("symbol").isNull() | F.col("__listed").isNotNull()).alias("known"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def _duplicated(*keys: str):
+    """True on every row whose non-NULL key occurs more than once."""
+    from pyspark.sql import Window
+
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return present & (F.count(F.lit(1)).over(Window.partitionBy(*keys)) > 1)
+
+
+def validate_instruments(instruments: DataFrame) -> DataFrame:
+    """Instrument rows checked against the table's limits, keys and symbol format."""
+    return _with_reasons(instruments, reasons(
+        ("symbol_null", F.col("symbol").isNull()),
+        ("symbol_length", _longer("symbol", 10)),
+        ("symbol_duplicate", _duplicated("symbol")),
+        ("symbol_full_null", F.col("symbol_full").isNull()),
+        ("symbol_full_length", _longer("symbol_full", 20)),
+        ("symbol_full_duplicate", _duplicated("symbol_full")),
+        ("name_null", F.col("name").isNull()),
+        ("name_length", _longer("name", 100)),
+        ("sector_length", _longer("sector", 50)),
+        ("symbol_format", ~upper_alpha_symbol("symbol")),
+        ("base_price_invalid", ~(F.col("base_price") > 0)),
+        ("volatility_negative", F.col("volatility") < 0),
+    ))
+
+
+MODEL_METRICS = ("accuracy", "precision_score", "recall", "f1_score")
+
+
+def validate_model_versions(registry: DataFrame) -> DataFrame:
+    """Registry rows checked against the table's limits, key, metric range and JSON."""
+    metric_bad = F.lit(False)
+    for m in MODEL_METRICS:
+        metric_bad = metric_bad | F.coalesce((F.col(m) < 0) | (F.col(m) > 1), F.lit(False))
+    parsed = F.from_json(F.col("hyperparameters"), "map<string,string>")
+    return _with_reasons(registry, reasons(
+        ("model_name_null", F.col("model_name").isNull()),
+        ("model_name_length", _longer("model_name", 50)),
+        ("version_null", F.col("version").isNull()),
+        ("version_length", _longer("version", 20)),
+        ("version_duplicate", _duplicated("model_name", "version")),
+        ("model_type_null", F.col("model_type").isNull()),
+        ("model_type_length", _longer("model_type", 30)),
+        ("training_date_null", F.col("training_date").isNull()),
+        ("metric_out_of_range", metric_bad),
+        ("hyperparameters_invalid", F.col("hyperparameters").isNotNull() & parsed.isNull()),
+    ))

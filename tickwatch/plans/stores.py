@@ -170,6 +170,14 @@ def validate_alert_history(spark: SparkSession, root: str) -> DataFrame:
     return Q.validate_alert_history(read_table(spark, root, "alert_history"))
 
 
+def validate_instruments(spark: SparkSession, root: str) -> DataFrame:
+    return Q.validate_instruments(read_table(spark, root, "instruments"))
+
+
+def validate_model_versions(spark: SparkSession, root: str) -> DataFrame:
+    return Q.validate_model_versions(read_table(spark, root, "model_versions"))
+
+
 def check_known_symbols(spark: SparkSession, root: str) -> DataFrame:
     """Known and orphan symbols of the daily bars and the alert history."""
     instruments = read_table(spark, root, "instruments")
