@@ -88,3 +88,20 @@ def test_archive_last_arrival_wins(spark, tmp_path):
     rows = Q.read_archive(spark, arch).collect()
     assert [(r.trade_id, r.price) for r in rows] == [("S_0", 11.0)]
     assert Q.read_batches(spark, str(tmp_path / "rej")).count() == 1
+
+
+def test_alert_stream_hands_batches_to_a_writer(spark, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    # Made-up feed: a 30 % jump on heavy volume, then a later trade that closes the window.
+    drop_files(spark, str(src), [[record("S", "10:00:01", 0, 10.0, 200000),
+                                  record("S", "10:00:30", 1, 13.0, 200000),
+                                  record("S", "10:03:00", 2, 13.0, 1)]])
+    seen = []
+
+    def writer(records, batch_id):
+        seen.extend((batch_id, r.key, json.loads(r.value)["alert_type"]) for r in records.collect())
+
+    Q.run_available(Q.start_trade_alerts(stream(spark, str(src)), None, str(tmp_path / "ckpt"),
+                                         topic_writer=writer))
+    assert [(k, t) for _, k, t in seen] == [("ALERT_S_20250102_100000", "pump_and_dump")]

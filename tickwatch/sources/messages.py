@@ -126,3 +126,14 @@ def write_kafka(records: DataFrame, bootstrap_servers: str, topic: str, checkpoi
     (records.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
      .option("topic", topic).save())
     return None
+
+
+def kafka_topic_writer(bootstrap_servers: str, topic: str):
+    """A per-micro-batch writer of key/value records to Kafka, for ``foreachBatch`` sinks.
+
+    Kafka appends, so a micro-batch replayed after a failure is published
+    again; consumers de-duplicate by key, as the latest-alerts table does.
+    """
+    def write(records: DataFrame, batch_id: int) -> None:
+        write_kafka(records, bootstrap_servers, topic)
+    return write

@@ -131,14 +131,16 @@ def latest_bars(spark: SparkSession, path: str) -> DataFrame | None:
     return ST.pick_per_key(batches, ["symbol", "window_start"], "batch_id").select(*BAR_COLUMNS)
 
 
-def start_trade_alerts(records: DataFrame, topic_path: str, checkpoint: str,
+def start_trade_alerts(records: DataFrame, topic_path: str | None, checkpoint: str,
                        rules=None, duration: str = "1 minute", watermark: str = "30 seconds",
-                       monitor: bool = False, trigger: dict | None = None):
+                       monitor: bool = False, trigger: dict | None = None, topic_writer=None):
     """The surveillance path as one query: decode, closed bars, rules, payloads, publish.
 
     Alert records (key alert_id, value the payload JSON) are written per
-    micro-batch; with ``monitor`` the batch's alerts are also printed in the
-    monitor table's shape. Both sinks read one persisted batch.
+    micro-batch to the folder ``topic_path`` (idempotent per batch id), or
+    handed to ``topic_writer(records, batch_id)`` instead, for example
+    :func:`kafka_topic_writer`; with ``monitor`` the batch's alerts are also
+    printed in the monitor table's shape. All sinks read one persisted batch.
     """
     bars = watermarked_bars(records, duration, watermark)
     alerts = R.apply_rules(bars, rules)
@@ -147,7 +149,11 @@ def start_trade_alerts(records: DataFrame, topic_path: str, checkpoint: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            write_batch(M.publish_alerts(batch), topic_path, batch_id, fmt="json")
+            encoded = M.publish_alerts(batch)
+            if topic_writer is not None:
+                topic_writer(encoded, batch_id)
+            else:
+                write_batch(encoded, topic_path, batch_id, fmt="json")
             if monitor:
                 batch.select("symbol", "alert_type", "severity",
                              F.format_number("price", 2).alias("price"),
