@@ -109,7 +109,14 @@ def append_alert_history(decoded: DataFrame, history: DataFrame, created_at=None
     valid = checked.where(F.size("reasons") == 0).drop("reasons")
     rejected = checked.where(F.size("reasons") > 0).drop("__arrival")
     first = pick_per_key(valid, ["alert_id"], "__arrival", last=False).drop("__arrival")
-    new = first.join(history.select("alert_id"), "alert_id", "left_anti")
+    # The history grows without bound while a batch of alerts is small: find the
+    # batch's ids already stored by probing the history with the batch's ids
+    # (broadcast when their count allows), then drop those, instead of
+    # shuffling the whole history against the batch.
+    from .joins import join_small
+
+    stored = join_small(history.select("alert_id"), first.select("alert_id"), "alert_id", "left_semi")
+    new = first.join(stored, "alert_id", "left_anti")
     return history_rows(new, created_at), rejected
 
 
