@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import checkpoint_root
 from .reconstruction import calibrate_threshold, mean_absolute_error
 
 LAYERS = (("enc1", 64, True), ("enc2", 32, False), ("dec1", 32, True), ("dec2", 64, True))
@@ -199,12 +200,17 @@ def fit_autoencoder(sequences: DataFrame, keys=("symbol", "end_date"), epochs: i
     so each local pass stays small however many symbols are trained on.
     """
     spark = sequences.sparkSession
+    checkpoint_root(spark)
+    # Every epoch reads the sequences again: compute them once into the shared
+    # checkpoint folder, already partitioned by shard for the grouped passes.
+    sequences = sequences.checkpoint(eager=True)
     if shards is None:
         shards = max(4, -(-sequences.count() // rows_per_shard))
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
     data = sequences.select(*keys, column, h.alias("__h"))
     is_val = (F.pmod(F.col("__h"), F.lit(1000)) < F.lit(int(validation_split * 1000)))
-    train = data.where(~is_val).withColumn("__shard", F.pmod(F.col("__h"), F.lit(shards)))
+    train = (data.where(~is_val).withColumn("__shard", F.pmod(F.col("__h"), F.lit(shards)))
+             .repartition(shards, "__shard").checkpoint(eager=True))
     val = data.where(is_val)
     first = data.select(column).first()
     if first is None:

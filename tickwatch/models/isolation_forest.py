@@ -11,8 +11,11 @@ Distribution:
 
 * Sampling never multiplies the table by the number of trees. Rows are ranked
   by a seeded hash of their key and a pool of the ``n_trees * m`` smallest is
-  kept (a bounded top-k). Each tree then takes the ``m`` pool keys with the
+  kept: a hash cut-off first passes about 1.2 times that many rows, so the
+  top-k sorts only those. Each tree then takes the ``m`` pool keys with the
   smallest tree-seeded hash, a uniform sample without replacement.
+* The training rows are checkpointed to the shared folder once, since the fit
+  reads them several times.
 * Trees are fitted in parallel, one ``applyInPandas`` group per tree, each
   holding at most ``m`` rows.
 * Only the node table reaches the driver: at most ``n_trees * (2m - 1)`` rows.
@@ -29,10 +32,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import checkpoint_root
+
 EULER_GAMMA = 0.5772156649
 
 NODE_SCHEMA = T.StructType([
@@ -112,6 +117,28 @@ def _fit_trees(seed: int, max_depth: int):
     return fit
 
 
+def _hash_pool(flat: DataFrame, keys: list[str], features: str, seed: int, size: int, n: int) -> DataFrame:
+    """The ``size`` rows with the smallest seeded key hash, as a column ``kh``.
+
+    A global top-k would bring every partition's best ``size`` rows to one
+    task. Hashes are uniform over the 64-bit range, so rows are first kept only
+    below a cut-off expected to pass about 1.2 * size of them; the top-k then
+    runs over that small remainder. Every row below the cut-off is kept, so the
+    result equals the global top-k whenever at least ``size`` rows pass; the
+    cut-off is raised until they do.
+    """
+    hashed = flat.select(*keys, features,
+                         F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]).alias("kh"))
+    share = 1.2 * size / n
+    while share < 1:
+        cut = int(-(2 ** 63) + share * 2 ** 64)
+        kept = hashed.where(F.col("kh") < F.lit(cut))
+        if kept.count() >= size:
+            return kept.orderBy("kh", *keys).limit(size)
+        share *= 2
+    return hashed.orderBy("kh", *keys).limit(size)
+
+
 def fit_isolation_forest(flat: DataFrame, keys: list[str], n_trees: int = 100,
                          max_samples: int = 256, contamination: float | None = 0.1,
                          seed: int = 42, features: str = "features") -> IsolationForestModel:
@@ -121,17 +148,18 @@ def fit_isolation_forest(flat: DataFrame, keys: list[str], n_trees: int = 100,
     interpolation) of the training scores; ``None`` skips it.
     """
     spark = flat.sparkSession
+    checkpoint_root(spark)
+    # Fitting reads the rows several times; a checkpoint in the shared folder
+    # computes them once and survives the loss of an executor.
+    flat = flat.select(*keys, features).checkpoint(eager=True)
     n = flat.count()
     if n == 0:
         raise ValueError("no training rows")
     m = min(max_samples, n)
     max_depth = max(1, math.ceil(math.log2(m))) if m > 1 else 0
-    key_hash = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
-    pool = (flat.select(*keys, features, key_hash.alias("kh"))
-            .orderBy("kh", *keys).limit(n_trees * m))
+    pool = _hash_pool(flat, keys, features, seed, n_trees * m, n).checkpoint(eager=True)
     draws = (pool.select("kh", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree_id"))
              .withColumn("h", F.xxhash64(F.lit(seed), "tree_id", "kh")))
-    from pyspark.sql import Window
     pick = Window.partitionBy("tree_id").orderBy("h", "kh")
     chosen = draws.withColumn("r", F.row_number().over(pick)).where(F.col("r") <= m).drop("r")
     # The pool is bounded by n_trees * max_samples rows, so it is broadcast.
