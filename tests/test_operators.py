@@ -389,3 +389,11 @@ def test_two_rules_on_one_bar_under_a_single_key(golden):
     ddd = "ALERT_DDD_20250102_100000"
     assert latest.where(F.col("alert_id") == ddd).first().alert_type == "price_manipulation"
     assert first.where(F.col("alert_id") == ddd).first().alert_type == "volume_spike"
+
+
+def test_hash_pool_equals_global_top_k(spark):
+    rows = spark.range(5000).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("key"),
+                                    F.array(F.col("id").cast("double")).alias("features"))
+    pool = IF._hash_pool(rows, ["key"], "features", 7, 300, 5000)
+    brute = rows.select("key", F.xxhash64(F.lit(7), "key").alias("kh")).orderBy("kh", "key").limit(300)
+    assert sorted(r.key for r in pool.collect()) == sorted(r.key for r in brute.collect())
