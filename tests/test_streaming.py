@@ -105,3 +105,19 @@ def test_alert_stream_hands_batches_to_a_writer(spark, tmp_path):
     Q.run_available(Q.start_trade_alerts(stream(spark, str(src)), None, str(tmp_path / "ckpt"),
                                          topic_writer=writer))
     assert [(k, t) for _, k, t in seen] == [("ALERT_S_20250102_100000", "pump_and_dump")]
+
+
+def test_live_bars_monitor_and_console_preview(spark, tmp_path, capsys):
+    src = tmp_path / "src"
+    src.mkdir()
+    # Made-up feed for the test.
+    drop_files(spark, str(src), [[record("S", "10:00:01", 0, 10.0, 100), record("S", "10:00:02", 1, 11.0, 50)]])
+    out = str(tmp_path / "live")
+    Q.run_available(Q.start_live_bars(stream(spark, str(src)), out, str(tmp_path / "ckpt"), monitor=True))
+    printed = capsys.readouterr().out
+    assert "change_%" in printed and "10.00" in printed
+    bars = Q.latest_bars(spark, out).collect()
+    assert [(b.trade_count, b.total_volume) for b in bars] == [(2, 150)]
+    preview = Q.start_console(M.parse_trades(stream(spark, str(src))), trigger={"availableNow": True})
+    Q.run_available(preview)
+    assert preview.exception() is None

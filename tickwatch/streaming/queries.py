@@ -314,7 +314,8 @@ def start_raw_copy(records: DataFrame, path: str, checkpoint: str, trigger: dict
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def start_console(df: DataFrame, mode: str = "append"):
+def start_console(df: DataFrame, mode: str = "append", trigger: dict | None = None):
     """Print untruncated micro-batches (a preview for operators at a terminal)."""
-    return df.writeStream.format("console").option("truncate", False).outputMode(mode).start()
+    writer = df.writeStream.format("console").option("truncate", False).outputMode(mode)
+    return writer.trigger(**trigger).start() if trigger else writer.start()
 
