@@ -397,3 +397,22 @@ def test_hash_pool_equals_global_top_k(spark):
     pool = IF._hash_pool(rows, ["key"], "features", 7, 300, 5000)
     brute = rows.select("key", F.xxhash64(F.lit(7), "key").alias("kh")).orderBy("kh", "key").limit(300)
     assert sorted(r.key for r in pool.collect()) == sorted(r.key for r in brute.collect())
+
+
+def test_random_month_counts(spark):
+    rng = np.random.default_rng(21)
+    schema = ("symbol string, trade_date date, open_price double, close_price double, high_price double, "
+              "low_price double, total_volume double, trade_count double, price_change_pct double, "
+              "volatility double")
+    rows = []
+    for sym in ("AAA", "BBB"):
+        for i in range(30):
+            rows.append((sym, dt.date(2025, 10, 1) + dt.timedelta(days=i), float(rng.normal(100, 1)),
+                         float(rng.normal(100, 1)), float(rng.normal(105, 1)), float(rng.normal(95, 1)),
+                         float(rng.normal(1e6, 1e5)), 100.0, float(rng.normal(0, 1)),
+                         float(rng.normal(0.02, 0.005))))
+    ft = FT.feature_table(spark.createDataFrame(rows, schema))
+    assert ft.count() == 52
+    seqs = FT.sliding_sequences(ft, length=5)
+    assert seqs.count() == 44
+    assert {len(r.sequence) for r in seqs.collect()} == {5}
