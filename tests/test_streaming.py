@@ -121,3 +121,22 @@ def test_live_bars_monitor_and_console_preview(spark, tmp_path, capsys):
     preview = Q.start_console(M.parse_trades(stream(spark, str(src))), trigger={"availableNow": True})
     Q.run_available(preview)
     assert preview.exception() is None
+
+
+def test_alert_store_tables(spark, tmp_path):
+    from tickwatch.operators import store as ST
+    from tickwatch.sources.tables import read_table
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    topic = M.read_topic_stream(spark, "files", path=root, file_pattern="alert_messages.parquet")
+    history = read_table(spark, root, "alert_history")
+    latest, appended = str(tmp_path / "latest"), str(tmp_path / "appended")
+    Q.run_available(Q.start_alert_store(topic, history, latest, appended, str(tmp_path / "rej"),
+                                        str(tmp_path / "ckpt"), created_at=dt.datetime(2025, 1, 1)))
+    records = read_table(spark, root, "alert_messages")
+    batch_latest, _ = ST.upsert_alerts(M.parse_alerts(records, keep=["timestamp", "partition", "offset"]))
+    assert sorted(map(repr, Q.read_latest_alerts(spark, latest).collect())) == \
+        sorted(map(repr, batch_latest.collect()))
+    added = Q.read_batches(spark, appended)
+    assert added.count() == added.select("alert_id").distinct().count()
+    assert added.join(history, "alert_id", "left_semi").count() == 0

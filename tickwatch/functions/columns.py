@@ -62,11 +62,6 @@ def reasons(*checks: tuple[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(failed, F.lit(code)) for code, failed in checks]))
 
 
-def round_half_up(c, scale: int, precision: int) -> Column:
-    """Round to a stored decimal scale, half up; out-of-range values give NULL."""
-    return col(c).try_cast(f"decimal({precision},{scale})")
-
-
 def upper_alpha_symbol(c, max_len: int = 6) -> Column:
     """True when the text is 1 to ``max_len`` upper-case letters A-Z."""
     return col(c).rlike(f"^[A-Z]{{1,{max_len}}}$")

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
@@ -74,9 +73,3 @@ def flatten_sequences(sequences: DataFrame, column: str = "sequence") -> DataFra
     cols = [c for c in sequences.columns if c != column]
     return sequences.select(*cols, F.flatten(column).alias("features"))
 
-
-SCALER_SCHEMA = T.StructType([
-    T.StructField("feature", T.IntegerType()),
-    T.StructField("mean", T.DoubleType()),
-    T.StructField("deviation", T.DoubleType()),
-])

@@ -1,19 +1,20 @@
-"""Joins against reference tables of bounded size.
+"""Joins against a side of bounded size.
 
-Reference tables (instruments, the model registry) are broadcast only after
-their size is checked: a count of the already-projected side against a row
-bound. Above the bound the join is left to the planner, which shuffles both
-sides (and, with adaptive execution, may still broadcast from runtime sizes).
+Small sides (reference tables such as the instruments, or the keys of one
+batch probing a large stored table) are broadcast only after their size is
+checked: a count of the already-projected side against a row bound. Above the
+bound the join is left to the planner, which shuffles both sides (and, with
+adaptive execution, may still broadcast from runtime sizes).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest reference side broadcast by row count; instrument masters hold about
-# ten thousand rows, far below this.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest side broadcast by row count. Sides are projected to the join keys and
+# a few columns first; instrument masters hold about ten thousand rows.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
@@ -27,9 +28,3 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     side = F.broadcast(small) if is_small(small, max_rows) else small
     return big.join(side, on, how)
 
-
-def semi_anti(rows: DataFrame, reference: DataFrame, on: Column | str | list,
-              max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, DataFrame]:
-    """Rows with (``left_semi``) and without (``left_anti``) a match in ``reference``."""
-    side = F.broadcast(reference) if is_small(reference, max_rows) else reference
-    return rows.join(side, on, "left_semi"), rows.join(side, on, "left_anti")

@@ -179,9 +179,18 @@ def validate_model_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_known_symbols(spark: SparkSession, root: str) -> DataFrame:
-    """Known and orphan symbols of the daily bars and the alert history."""
+    """Known and orphan symbols of the daily bars and the alert history.
+
+    The rows of each table are also written apart, those naming a listed (or
+    no) instrument and the orphans.
+    """
     instruments = read_table(spark, root, "instruments")
-    return Q.check_known_symbols({
+    sources = {
         "daily_bars": read_table(spark, root, "daily_bars"),
         "alert_history": read_table(spark, root, "alert_history"),
-    }, instruments)
+    }
+    for name, rows in sources.items():
+        known, orphans = Q.split_known(rows, instruments)
+        write_table(known, scratch_path(spark, f"checked/{name}_known"))
+        write_table(orphans, scratch_path(spark, f"checked/{name}_orphans"))
+    return Q.check_known_symbols(sources, instruments)

@@ -81,12 +81,6 @@ INSTRUMENT_COLUMNS = [
     "created_at", "updated_at",
 ]
 
-MODEL_VERSION_COLUMNS = [
-    "model_name", "version", "model_type", "accuracy", "precision_score",
-    "recall", "f1_score", "training_date", "active", "model_path",
-    "hyperparameters", "created_at",
-]
-
 # Model feature order for sequences; saved models depend on it.
 SEQUENCE_FEATURES = [
     "close_price", "total_volume", "price_change_pct", "volatility",
