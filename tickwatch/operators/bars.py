@@ -60,15 +60,24 @@ def window_bars(trades: DataFrame, duration: str = "1 minute",
     )
 
 
-def archive_view(trades: DataFrame) -> DataFrame:
+# Tie order among deliveries of one trade with the same arrival (they should be
+# the same delivery): the greatest row wins, compared on these columns first,
+# then on the remaining ones in table order. Daily bars need only these, so a
+# narrowed feed resolves to the same values.
+ARCHIVE_TIE_ORDER = ("symbol", "price", "volume", "timestamp")
+
+
+def archive_view(trades: DataFrame, arrival: str = "ingested_at") -> DataFrame:
     """The trade archive: per non-NULL trade_id, the latest delivery.
 
-    Deliveries resolve with ``max(struct(ingested_at, row))`` in a grouped
+    Deliveries resolve with ``max(struct(arrival, row))`` in a grouped
     aggregate, which Spark pre-aggregates per partition, so a trade_id that is
-    redelivered many times never lands whole in one task.
+    redelivered many times never lands whole in one task. Callers that need
+    only some columns pass a narrowed frame, which shrinks the shuffle.
     """
-    cols = [c for c in trades.columns if c not in ("trade_id", "ingested_at")]
-    latest = F.max(F.struct("ingested_at", *cols)).alias("d")
+    lead = [c for c in ARCHIVE_TIE_ORDER if c in trades.columns]
+    rest = [c for c in trades.columns if c not in ("trade_id", arrival, *lead)]
+    latest = F.max(F.struct(arrival, *lead, *rest)).alias("d")
     return (
         trades.where(F.col("trade_id").isNotNull())
         .groupBy("trade_id")
@@ -102,8 +111,12 @@ def daily_bars(trades: DataFrame) -> DataFrame:
 
 
 def daily_bars_from_trades(trades: DataFrame) -> DataFrame:
-    """Daily bars over the archive view of a raw trade feed."""
-    return daily_bars(archive_view(trades))
+    """Daily bars over the archive view of a raw trade feed.
+
+    Only the columns the bars use travel through the de-duplication shuffle.
+    """
+    needed = trades.select("trade_id", "ingested_at", *ARCHIVE_TIE_ORDER)
+    return daily_bars(archive_view(needed))
 
 
 def flag_volume_spikes(bars: DataFrame, threshold: float = 50_000) -> DataFrame:

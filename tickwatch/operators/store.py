@@ -45,10 +45,11 @@ def upsert_trades(incoming: DataFrame, existing: DataFrame | None = None,
     Returns ``(archive, rejected)``; rows without a trade_id are rejected.
     Deliveries equal in trade_id and arrival are the same delivery.
     """
+    from .bars import archive_view
+
     rows = incoming if existing is None else existing.unionByName(incoming)
-    valid = rows.where(F.col("trade_id").isNotNull())
     rejected = rows.where(F.col("trade_id").isNull()).withColumn("reason", F.lit("trade_id_null"))
-    return pick_per_key(valid, ["trade_id"], arrival, last=True), rejected
+    return archive_view(rows, arrival), rejected
 
 
 def upsert_alerts(decoded: DataFrame, key: Sequence[str] = ("alert_id", "alert_type"),
