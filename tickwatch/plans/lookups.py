@@ -75,7 +75,11 @@ def active_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def symbol_summary(spark: SparkSession, root: str) -> DataFrame:
-    return L.symbol_summary(_archive(spark, root))
+    """Top 20 symbols of the archive; only the summarised columns are de-duplicated."""
+    from ..operators.bars import ARCHIVE_TIE_ORDER, archive_view
+
+    trades = read_table(spark, root, "trade_ticks")
+    return L.symbol_summary(archive_view(trades.select("trade_id", "ingested_at", *ARCHIVE_TIE_ORDER)))
 
 
 def alert_stats(spark: SparkSession, root: str) -> DataFrame:
