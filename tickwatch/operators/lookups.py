@@ -128,13 +128,17 @@ def symbol_summary(archive: DataFrame, top: int = 20) -> DataFrame:
     return per_symbol.orderBy(F.col("trade_count").desc(), F.col("symbol").asc()).limit(top)
 
 
-def alert_stats(history: DataFrame) -> DataFrame:
-    """Per alert type and severity: count, mean threshold (0 when NULL), first and last detection."""
+def alert_stats(history: DataFrame, with_times: bool = True) -> DataFrame:
+    """Per alert type and severity: count, mean threshold (0 when NULL), first and last detection.
+
+    ``with_times=False`` gives the stream consumer's shorter form without the two times.
+    """
+    times = [F.min("detected_at").alias("first_detected"),
+             F.max("detected_at").alias("last_detected")] if with_times else []
     stats = history.groupBy("alert_type", "severity").agg(
         F.count(F.lit(1)).alias("count"),
         F.coalesce(F.avg(F.col("threshold_value").cast("double")), F.lit(0.0)).alias("avg_threshold"),
-        F.min("detected_at").alias("first_detected"),
-        F.max("detected_at").alias("last_detected"),
+        *times,
     )
     return stats.orderBy(F.col("count").desc(), F.col("alert_type").asc_nulls_first(),
                          F.col("severity").asc_nulls_first())
@@ -142,5 +146,5 @@ def alert_stats(history: DataFrame) -> DataFrame:
 
 def alert_totals(history: DataFrame) -> DataFrame:
     """Total stored alerts: the sum of the per-group counts, 0 for none."""
-    return alert_stats(history).agg(
+    return alert_stats(history, with_times=False).agg(
         F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("total_alerts"))
