@@ -416,3 +416,25 @@ def test_random_month_counts(spark):
     seqs = FT.sliding_sequences(ft, length=5)
     assert seqs.count() == 44
     assert {len(r.sequence) for r in seqs.collect()} == {5}
+
+
+def test_autoencoder_gradients_with_dropout():
+    from tickwatch.models import autoencoder as AE
+
+    w = AE.init_weights(2, seed=4)
+    x = np.random.default_rng(1).normal(size=(3, 4, 2))
+
+    def loss(weights):
+        return AE.loss_and_grads(weights, x, dropout=0.2, rng=np.random.default_rng(7))
+
+    _, grads = loss(w)
+    rng = np.random.default_rng(5)
+    for name in ("enc1.W", "enc2.U", "dec1.b", "dec2.W", "out.W"):
+        idx = tuple(int(rng.integers(0, n)) for n in w[name].shape)
+        old = w[name][idx]
+        w[name][idx] = old + 1e-5
+        up, _ = loss(w)
+        w[name][idx] = old - 1e-5
+        down, _ = loss(w)
+        w[name][idx] = old
+        assert (up - down) / 2e-5 == pytest.approx(grads[name][idx], rel=1e-4, abs=1e-9)

@@ -3,7 +3,8 @@
 Architecture: LSTM(64) over the sequence, LSTM(32) keeping its last state,
 that state repeated at every step, LSTM(32), LSTM(64), then a linear layer per
 step back to the feature count. Trained on mean squared error with Adam
-(learning rate 0.001); dropout is left out. Training stops after ``patience``
+(learning rate 0.001), with dropout 0.2 after the first encoder and the first
+decoder layer while training. Training stops after ``patience``
 epochs without a better validation loss and keeps the best weights.
 
 Distribution (federated averaging, McMahan et al., AISTATS 2017): sequences
@@ -96,31 +97,46 @@ def _lstm_backward(dhs, cache, W, U):
     return dx, dW, dU, db
 
 
-def forward(w: dict, x: np.ndarray, keep: bool = False):
+def _dropout_mask(shape, rate: float, rng):
+    """Inverted dropout: keep with probability 1 - rate, scaled so the mean is unchanged."""
+    if rate <= 0 or rng is None:
+        return None
+    return (rng.random(shape) >= rate) / (1.0 - rate)
+
+
+def forward(w: dict, x: np.ndarray, keep: bool = False, dropout: float = 0.0, rng=None):
+    """Reconstruction of ``x``; dropout (after the first encoder and decoder layers)
+    applies only when a random generator is given, that is, in training."""
     steps = x.shape[1]
     caches = {}
     h1, caches["enc1"] = _lstm_forward(x, w["enc1.W"], w["enc1.U"], w["enc1.b"])
-    h2, caches["enc2"] = _lstm_forward(h1, w["enc2.W"], w["enc2.U"], w["enc2.b"])
+    m1 = _dropout_mask(h1.shape, dropout, rng)
+    h2, caches["enc2"] = _lstm_forward(h1 if m1 is None else h1 * m1, w["enc2.W"], w["enc2.U"], w["enc2.b"])
     code = np.repeat(h2[:, -1:, :], steps, axis=1)
     h3, caches["dec1"] = _lstm_forward(code, w["dec1.W"], w["dec1.U"], w["dec1.b"])
-    h4, caches["dec2"] = _lstm_forward(h3, w["dec2.W"], w["dec2.U"], w["dec2.b"])
+    m3 = _dropout_mask(h3.shape, dropout, rng)
+    h4, caches["dec2"] = _lstm_forward(h3 if m3 is None else h3 * m3, w["dec2.W"], w["dec2.U"], w["dec2.b"])
     y = h4 @ w["out.W"] + w["out.b"]
-    return (y, (h2, h4, caches)) if keep else y
+    return (y, (h2, h4, caches, m1, m3)) if keep else y
 
 
-def loss_and_grads(w: dict, x: np.ndarray):
+def loss_and_grads(w: dict, x: np.ndarray, dropout: float = 0.0, rng=None):
     """Mean squared error over all positions and its gradient for every weight."""
-    y, (h2, h4, caches) = forward(w, x, keep=True)
+    y, (h2, h4, caches, m1, m3) = forward(w, x, keep=True, dropout=dropout, rng=rng)
     diff = y - x
     loss = float(np.mean(diff ** 2))
     dy = 2.0 * diff / diff.size
     g = {"out.W": np.einsum("nth,ntf->hf", h4, dy), "out.b": dy.sum(axis=(0, 1))}
     dh4 = dy @ w["out.W"].T
     dh3, g["dec2.W"], g["dec2.U"], g["dec2.b"] = _lstm_backward(dh4, caches["dec2"], w["dec2.W"], w["dec2.U"])
+    if m3 is not None:
+        dh3 = dh3 * m3
     dcode, g["dec1.W"], g["dec1.U"], g["dec1.b"] = _lstm_backward(dh3, caches["dec1"], w["dec1.W"], w["dec1.U"])
     dh2 = np.zeros_like(h2)
     dh2[:, -1] = dcode.sum(axis=1)
     dh1, g["enc2.W"], g["enc2.U"], g["enc2.b"] = _lstm_backward(dh2, caches["enc2"], w["enc2.W"], w["enc2.U"])
+    if m1 is not None:
+        dh1 = dh1 * m1
     _, g["enc1.W"], g["enc1.U"], g["enc1.b"] = _lstm_backward(dh1, caches["enc1"], w["enc1.W"], w["enc1.U"])
     return loss, g
 
@@ -172,7 +188,7 @@ def _stack(seqs) -> np.ndarray:
     return np.array([np.vstack(s) for s in seqs], dtype=float)
 
 
-def _local_pass(bc, epoch: int, seed: int, batch_size: int, column: str):
+def _local_pass(bc, epoch: int, seed: int, batch_size: int, column: str, dropout: float):
     """One shard's local training pass from the broadcast weights."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -183,7 +199,8 @@ def _local_pass(bc, epoch: int, seed: int, batch_size: int, column: str):
         rng = np.random.default_rng([seed, epoch, shard])
         order = rng.permutation(len(x))
         batches = [x[order[i:i + batch_size]] for i in range(0, len(x), batch_size)]
-        w, loss = Adam().run(w, batches, loss_and_grads)
+        w, loss = Adam().run(w, batches,
+                             lambda wt, xb: loss_and_grads(wt, xb, dropout=dropout, rng=rng))
         return pd.DataFrame({"name": list(w), "values": [v.ravel() for v in w.values()],
                              "n": len(x), "loss": loss, "shard": shard})
 
@@ -193,7 +210,7 @@ def _local_pass(bc, epoch: int, seed: int, batch_size: int, column: str):
 def fit_autoencoder(sequences: DataFrame, keys=("symbol", "end_date"), epochs: int = 50,
                     batch_size: int = 32, validation_split: float = 0.2, shards: int | None = None,
                     patience: int = 10, seed: int = 42, column: str = "sequence",
-                    rows_per_shard: int = 2000):
+                    rows_per_shard: int = 2000, dropout: float = 0.2):
     """Train on ``sequences``; returns ``(model, history)`` with loss per epoch.
 
     ``shards`` defaults to one per ``rows_per_shard`` sequences (at least 4),
@@ -220,7 +237,7 @@ def fit_autoencoder(sequences: DataFrame, keys=("symbol", "end_date"), epochs: i
     for epoch in range(1, epochs + 1):
         bc = spark.sparkContext.broadcast(weights)
 
-        local_pass = _local_pass(bc, epoch, seed, batch_size, column)
+        local_pass = _local_pass(bc, epoch, seed, batch_size, column, dropout)
         parts = train.groupBy("__shard").applyInPandas(local_pass, WEIGHT_SCHEMA).toPandas()
         bc.unpersist()
         if parts.empty:
