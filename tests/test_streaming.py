@@ -140,3 +140,20 @@ def test_alert_store_tables(spark, tmp_path):
     added = Q.read_batches(spark, appended)
     assert added.count() == added.select("alert_id").distinct().count()
     assert added.join(history, "alert_id", "left_semi").count() == 0
+
+
+def test_ingest_counts_are_observed_per_batch(spark, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    labelled = list(record("S", "10:00:01", 0))
+    labelled[1] = json.dumps({**json.loads(labelled[1]), "anomaly_type": "pump"}).encode()
+    drop_files(spark, str(src), [[record("S", "10:00:00", 1), tuple(labelled)],
+                                 [record("T", "10:00:02", 2)]])
+    out = str(tmp_path / "counts")
+    query = Q.start_ingest_counts(stream(spark, str(src)), out, str(tmp_path / "ckpt"))
+    Q.run_available(query)
+    observed = [p["observedMetrics"]["ingest"] for p in query.recentProgress
+                if p.get("observedMetrics", {}).get("ingest")]
+    assert sum(m["rows"] for m in observed) == 3 and sum(m["labelled"] for m in observed) == 1
+    per_batch = Q.read_batches(spark, out).collect()
+    assert sorted((r.rows, r.labelled) for r in per_batch) == [(1, 0), (2, 1)]

@@ -296,8 +296,14 @@ def start_running_stats(records: DataFrame, output_path: str, state_path: str, c
 
 def start_ingest_counts(records: DataFrame, counts_path: str, checkpoint: str,
                         trigger: dict | None = None):
-    """Per micro-batch: records handled and records with an anomaly label."""
-    decoded = decoded_trades(records)
+    """Per micro-batch: records handled and records with an anomaly label.
+
+    The counts are written per batch id and also observed as the named metric
+    ``ingest`` (fields ``rows`` and ``labelled``) in every progress report of
+    the query, where monitoring picks them up without reading the table.
+    """
+    decoded = decoded_trades(records).observe(
+        "ingest", F.count(F.lit(1)).alias("rows"), F.count("anomaly_type").alias("labelled"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         counts = batch.agg(F.count(F.lit(1)).alias("rows"), F.count("anomaly_type").alias("labelled"))
