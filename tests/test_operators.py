@@ -438,3 +438,20 @@ def test_autoencoder_gradients_with_dropout():
         down, _ = loss(w)
         w[name][idx] = old
         assert (up - down) / 2e-5 == pytest.approx(grads[name][idx], rel=1e-4, abs=1e-9)
+
+
+def test_partitioned_write_bounds_files(spark, tmp_path):
+    import glob
+    import os
+
+    from tickwatch.sources.tables import write_table
+
+    rows = spark.range(4000).select(
+        F.concat(F.lit("t"), F.col("id").cast("string")).alias("trade_id"),
+        (F.col("id") % 3).alias("day"), (F.col("id") % 7).cast("string").alias("symbol")
+    ).repartition(16)
+    path = str(tmp_path / "t")
+    write_table(rows, path, ["day"], files_per_partition=2, bucket_by=["trade_id"], sort_by=["symbol"])
+    counts = [len(glob.glob(os.path.join(d, "*.parquet"))) for d in glob.glob(path + "/day=*")]
+    assert len(counts) == 3 and max(counts) <= 2
+    assert spark.read.parquet(path).count() == 4000

@@ -22,11 +22,15 @@ from .clock import PROCESSING_TIME
 
 SCENARIO_SEED = 42
 
+# Files per event date in the written archive; raise with the daily volume
+# so files stay near a few hundred megabytes.
+ARCHIVE_FILES_PER_DATE = 4
 
-def _written(df: DataFrame, purpose: str, partition_by: list[str] | None = None) -> DataFrame:
+
+def _written(df: DataFrame, purpose: str, partition_by: list[str] | None = None, **layout) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
-    write_table(df, path, partition_by)
+    write_table(df, path, partition_by, **layout)
     back = spark.read.parquet(path)
     return back.select(*df.columns)
 
@@ -71,7 +75,8 @@ def upsert_trades(spark: SparkSession, root: str) -> DataFrame:
     archive, rejected = ST.upsert_trades(read_table(spark, root, "trade_ticks"))
     write_table(rejected, scratch_path(spark, "rejected/trades"))
     dated = archive.withColumn("event_date", F.to_date("timestamp"))
-    return _written(dated, "archive/trades", ["event_date"]).drop("event_date")
+    return _written(dated, "archive/trades", ["event_date"], files_per_partition=ARCHIVE_FILES_PER_DATE,
+                    bucket_by=["trade_id"], sort_by=["symbol", "timestamp"]).drop("event_date")
 
 
 def _decoded_alerts(spark: SparkSession, root: str) -> DataFrame:

@@ -41,12 +41,25 @@ def register_views(tables: dict[str, DataFrame]) -> None:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
+                mode: str = "overwrite", files_per_partition: int | None = None,
+                bucket_by: list[str] | None = None, sort_by: list[str] | None = None) -> None:
     """Write a table as Parquet, partitioned when asked.
 
     Overwrites use dynamic partition overwrite, so only the partitions present
     in ``df`` are replaced. Never point ``path`` at a table that ``df`` reads.
+
+    Written straight from a shuffle on another key, every task would put a
+    file into every partition. ``files_per_partition`` bounds that: rows are
+    first spread over ``(partition, hash(bucket_by) mod files_per_partition)``,
+    which also splits a heavy partition over several tasks. ``sort_by`` orders
+    rows within each file so Parquet statistics can skip row groups.
     """
+    if partition_by and files_per_partition:
+        spread = F.pmod(F.xxhash64(*[F.col(c) for c in (bucket_by or df.columns)]),
+                        F.lit(files_per_partition))
+        df = df.repartition(*[F.col(c) for c in partition_by], spread)
+    if sort_by:
+        df = df.sortWithinPartitions(*(partition_by or []), *sort_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
