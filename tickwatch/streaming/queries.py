@@ -181,8 +181,9 @@ def start_archive(records: DataFrame, archive_path: str, rejected_path: str, che
         try:
             kept = staged.where(F.col("trade_id").isNotNull()).drop(*RECORD_KEEP)
             latest = ST.pick_per_key(kept, ["trade_id"], "__arrival")
-            write_batch(latest.withColumn("event_date", F.to_date("timestamp")), archive_path,
-                        batch_id, partition_by=["event_date"])
+            dated = latest.withColumn("event_date", F.to_date("timestamp")) \
+                .sortWithinPartitions("event_date", "symbol", "timestamp")
+            write_batch(dated, archive_path, batch_id, partition_by=["event_date"])
             rejected = staged.where(F.col("trade_id").isNull()).drop("__arrival")
             write_batch(rejected.withColumn("reason", F.lit("trade_id_null")), rejected_path, batch_id)
         finally:
