@@ -157,3 +157,23 @@ def test_ingest_counts_are_observed_per_batch(spark, tmp_path):
     assert sum(m["rows"] for m in observed) == 3 and sum(m["labelled"] for m in observed) == 1
     per_batch = Q.read_batches(spark, out).collect()
     assert sorted((r.rows, r.labelled) for r in per_batch) == [(1, 0), (2, 1)]
+
+
+def test_bars_stream_with_rocksdb_state(spark, tmp_path):
+    from tickwatch.session import use_rocksdb_state
+
+    src = tmp_path / "src"
+    src.mkdir()
+    drop_files(spark, str(src), [[record("S", "10:00:10", 0), record("S", "10:02:00", 1)]])
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    use_rocksdb_state(spark)
+    try:
+        out = str(tmp_path / "bars")
+        Q.run_available(Q.start_final_bars(stream(spark, str(src)), out, str(tmp_path / "ckpt")))
+        assert [r.trade_count for r in spark.read.parquet(out).collect()] == [1]
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

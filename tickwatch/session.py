@@ -91,3 +91,13 @@ def size_for_input(spark: SparkSession, input_bytes: int, total_cores: int,
     for key, value in settings.items():
         spark.conf.set(key, value)
     return partitions
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state (open bar windows) in RocksDB instead of the JVM heap.
+
+    Worth it when many symbols keep windows open at once. Set it before a
+    query's first start: the checkpoint records the provider.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")

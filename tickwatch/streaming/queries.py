@@ -9,6 +9,11 @@ in ``foreachBatch`` to one folder per micro-batch id, overwritten when a batch
 is replayed after a failure, and resolved on read. The stream's checkpoint
 records offsets and window state, so a restart resumes after the last
 committed batch without losing or repeating output.
+
+The first start of a query fixes its shuffle partition count in the
+checkpoint, so size ``spark.sql.shuffle.partitions`` for the stream's peak
+rate before that (see ``tickwatch.session``), and switch large window state to
+RocksDB with ``tickwatch.session.use_rocksdb_state``.
 """
 
 from __future__ import annotations
