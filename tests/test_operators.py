@@ -455,3 +455,16 @@ def test_partitioned_write_bounds_files(spark, tmp_path):
     counts = [len(glob.glob(os.path.join(d, "*.parquet"))) for d in glob.glob(path + "/day=*")]
     assert len(counts) == 3 and max(counts) <= 2
     assert spark.read.parquet(path).count() == 4000
+
+
+def test_split_write_and_known_symbols(spark, tmp_path):
+    from tickwatch.operators import quality as Q
+    from tickwatch.sources.tables import write_split
+
+    instruments = spark.createDataFrame([("AAA",)], "symbol string")
+    rows = spark.createDataFrame([("AAA", 1), ("BBB", 2), (None, 3)], "symbol string, n int")
+    known, orphans = Q.split_known(rows, instruments)
+    assert sorted(r.n for r in known.collect()) == [1, 3] and [r.n for r in orphans.collect()] == [2]
+    yes, no = write_split(Q.tag_known(rows, instruments), str(tmp_path / "split"), flag="known")
+    assert sorted(r.n for r in spark.read.parquet(yes).collect()) == [1, 3]
+    assert [r.n for r in spark.read.parquet(no).collect()] == [2]

@@ -79,12 +79,18 @@ def validate_alert_history(history: DataFrame) -> DataFrame:
     ))
 
 
-def split_known(rows: DataFrame, instruments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows whose symbol is NULL or listed, and the orphans naming an unlisted symbol."""
+def tag_known(rows: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Rows with ``known``: true when the symbol is NULL or listed, false for orphans."""
     listed = instruments.select(F.col("symbol").alias("__listed")).distinct()
     tagged = join_small(rows, listed, rows["symbol"] == listed["__listed"], "left")
     known = F.col("symbol").isNull() | F.col("__listed").isNotNull()
-    return (tagged.where(known).drop("__listed"), tagged.where(~known).drop("__listed"))
+    return tagged.withColumn("known", known).drop("__listed")
+
+
+def split_known(rows: DataFrame, instruments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose symbol is NULL or listed, and the orphans naming an unlisted symbol."""
+    tagged = tag_known(rows, instruments)
+    return (tagged.where("known").drop("known"), tagged.where("NOT known").drop("known"))
 
 
 def check_known_symbols(sources: dict[str, DataFrame], instruments: DataFrame) -> DataFrame:

@@ -162,8 +162,7 @@ def running_stats(spark: SparkSession, root: str) -> DataFrame:
 def validate_trades(spark: SparkSession, root: str) -> DataFrame:
     """Checks every delivery; writes accepted and rejected rows apart; returns all rows."""
     checked = Q.validate_trades(read_table(spark, root, "trade_ticks"))
-    write_split(checked, scratch_path(spark, "checked/trades_accepted"),
-                scratch_path(spark, "checked/trades_rejected"))
+    write_split(checked, scratch_path(spark, "checked/trades"))
     return checked
 
 
@@ -195,7 +194,5 @@ def check_known_symbols(spark: SparkSession, root: str) -> DataFrame:
         "alert_history": read_table(spark, root, "alert_history"),
     }
     for name, rows in sources.items():
-        known, orphans = Q.split_known(rows, instruments)
-        write_table(known, scratch_path(spark, f"checked/{name}_known"))
-        write_table(orphans, scratch_path(spark, f"checked/{name}_orphans"))
+        write_split(Q.tag_known(rows, instruments), scratch_path(spark, f"checked/{name}"), flag="known")
     return Q.check_known_symbols(sources, instruments)

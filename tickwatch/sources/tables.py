@@ -66,15 +66,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
-def write_split(checked: DataFrame, accepted_path: str, rejected_path: str,
-                flag: str = "accepted") -> None:
-    """Write accepted and rejected rows of a validated table apart.
+def write_split(checked: DataFrame, path: str, flag: str = "accepted") -> tuple[str, str]:
+    """Write the rows of a checked table apart by a boolean flag, in one pass.
 
-    The validated frame is read twice, so it is persisted for the two writes.
+    The table is written once, partitioned by ``flag``: accepted rows land in
+    ``<path>/<flag>=true`` and the others, with their reasons, in
+    ``<path>/<flag>=false``. Returns those two folders.
     """
-    checked = checked.persist()
-    try:
-        write_table(checked.where(F.col(flag)).drop(flag, "reasons"), accepted_path)
-        write_table(checked.where(~F.col(flag)), rejected_path)
-    finally:
-        checked.unpersist()
+    checked.write.mode("overwrite").partitionBy(flag).parquet(path)
+    base = path.rstrip("/")
+    return f"{base}/{flag}=true", f"{base}/{flag}=false"
