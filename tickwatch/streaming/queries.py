@@ -269,6 +269,7 @@ def start_running_stats(records: DataFrame, output_path: str, state_path: str, c
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("timestamp").isNotNull()) \
             .withColumn("__arrival", record_order()).persist()
+        cached = [rows]
         try:
             local = running_totals(rows.drop(*RECORD_KEEP), arrival="__arrival")
             prior = latest_batch(spark, state_path, before=batch_id)
@@ -283,6 +284,7 @@ def start_running_stats(records: DataFrame, output_path: str, state_path: str, c
                     .alias("run_price_count"),
                     (F.coalesce(F.col("p_run_rows"), F.lit(0)) + F.col("run_rows")).alias("run_rows"))
             local = local.persist()
+            cached.append(local)
             write_batch(finish_running_stats(local, TRADE_FIELDS), output_path, batch_id)
             # New state: every symbol's totals, those seen in this batch at their
             # last row, the others carried over, so a reader needs one snapshot.
@@ -292,9 +294,9 @@ def start_running_stats(records: DataFrame, output_path: str, state_path: str, c
                 carried = prior.join(last, prior["symbol"].eqNullSafe(last["symbol"]), "left_anti")
                 last = last.unionByName(carried)
             write_batch(last, state_path, batch_id)
-            local.unpersist()
         finally:
-            rows.unpersist()
+            for frame in cached:
+                frame.unpersist()
 
     return (decoded.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
