@@ -22,6 +22,37 @@ FRAGMENTS = {"one_minute_bars", "bar_alerts", "archive", "daily_features",
              "recent_features", "stored_increments", "decoded_bars"}
 
 
+# Result columns that come straight from stored zoned timestamps. Results give
+# every timestamp as UTC wall-clock time without a zone, as Spark returns them
+# in a UTC session, so these are converted on the way out.
+ZONED_OUTPUTS = {
+    "active_model": ("training_date", "created_at"),
+    "add_time_columns": ("timestamp", "ingested_at"),
+    "alert_stats": ("first_detected", "last_detected"),
+    "enrich_trades": ("timestamp", "ingested_at"),
+    "inject_scenarios": ("timestamp", "ingested_at"),
+    "load_instruments": ("created_at", "updated_at"),
+    "query_tables": ("last_detected",),
+    "read_trade_stream": ("timestamp",),
+    "recent_alert_history": ("detected_at", "created_at"),
+    "recent_daily_bars": ("created_at",),
+    "running_stats": ("timestamp", "ingested_at"),
+    "search_trades": ("timestamp", "ingested_at"),
+    "upsert_trades": ("timestamp", "ingested_at"),
+    "validate_alert_history": ("detected_at", "created_at"),
+    "validate_daily_bars": ("created_at",),
+    "validate_instruments": ("created_at", "updated_at"),
+    "validate_model_versions": ("training_date", "created_at"),
+    "validate_trades": ("timestamp", "ingested_at"),
+}
+
+
+def as_utc_wall_clock(sql: str, columns) -> str:
+    """Wrap a query so the named zoned timestamp columns come out as UTC wall-clock time."""
+    swaps = ", ".join(f'timezone(\'UTC\', "{c}") AS "{c}"' for c in columns)
+    return f"SELECT * REPLACE ({swaps}) FROM ({sql})"
+
+
 @cache
 def render(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
@@ -31,4 +62,10 @@ def render(name: str) -> str:
 
 def oracle_queries() -> dict[str, str]:
     """Job name to its SQL text, for every job that has one."""
-    return {p.stem: render(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem not in FRAGMENTS}
+    out = {}
+    for p in sorted(SQL_DIR.glob("*.sql")):
+        if p.stem in FRAGMENTS:
+            continue
+        sql = render(p.stem)
+        out[p.stem] = as_utc_wall_clock(sql, ZONED_OUTPUTS[p.stem]) if p.stem in ZONED_OUTPUTS else sql
+    return out

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import ALERT_FIELDS, ALERT_JSON, TOPIC_RECORD, TRADE_FIELDS, TRADE_JSON
+from ..session import ensure_utc
 
 # ISO-8601 text in UTC keeping microseconds, used for timestamps written to topics.
 ISO_MICROS_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -30,6 +31,7 @@ def read_topic_stream(spark: SparkSession, source: str, *, path: str | None = No
     matching ``file_pattern``, when given), which is how records are replayed
     offline and in tests.
     """
+    ensure_utc(spark)
     if source == "kafka":
         reader = (spark.readStream.format("kafka")
                   .option("kafka.bootstrap.servers", bootstrap_servers)
