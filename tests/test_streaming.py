@@ -4,8 +4,6 @@ import datetime as dt
 import json
 import os
 
-import pytest
-
 from tickwatch.sources import messages as M
 from tickwatch.streaming import queries as Q
 

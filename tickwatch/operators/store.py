@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_timestamp, reasons
-from ..schemas import DAILY_BAR_COLUMNS, DAILY_BAR_DECIMALS, HISTORY_COLUMNS, INSTRUMENT_COLUMNS
+from ..schemas import DAILY_BAR_COLUMNS, DAILY_BAR_DECIMALS, INSTRUMENT_COLUMNS
 
 
 def pick_per_key(rows: DataFrame, keys: Sequence[str], arrival: Column | str,
@@ -276,9 +276,3 @@ def register_model(registry: DataFrame, registration: DataFrame, created_at=None
         raise ValueError(f"model version already registered: {dup['model_name']} {dup['version']}")
     return registry.unionByName(new.select(*registry.columns))
 
-
-__all__ = [
-    "pick_per_key", "upsert_trades", "upsert_alerts", "append_alert_history",
-    "merge_daily_bars", "load_instruments", "register_model", "to_stored_daily", "history_rows",
-    "HISTORY_COLUMNS",
-]
