@@ -2,8 +2,9 @@
 
 Bars group by ``(symbol, window)``, so even an instrument that carries a large
 share of all trades spreads over many groups, and every aggregate here is
-algebraic (count, sum, min, max, moments, min_by/max_by), so Spark combines
-map-side before the shuffle. The same functions run on a streaming DataFrame.
+algebraic (count, sum, moments, and the minimum and maximum of an order struct
+for open and close), so Spark combines map-side before the shuffle. The same
+functions run on a streaming DataFrame.
 """
 
 from __future__ import annotations
@@ -14,21 +15,25 @@ from pyspark.sql import functions as F
 from ..functions.columns import bar_volatility, pct_change, thousands
 
 
-def _bar_aggregates(order, high_name="max_price", low_name="min_price", with_avg=True):
-    aggs = [
+def _bar_aggregates(order: list, high_name="max_price", low_name="min_price"):
+    """Count, volume, price moments and extremes, and the first and last rows.
+
+    The first and last rows are the least and greatest of one struct per row
+    holding the order columns with the price last; open and close are its price
+    field. This picks the same rows as ``min_by``/``max_by`` over the order but
+    builds the struct once per row.
+    """
+    ordered = F.struct(*order, F.col("price").alias("__price"))
+    return [
         F.count(F.lit(1)).alias("trade_count"),
         F.sum("volume").alias("total_volume"),
-    ]
-    if with_avg:
-        aggs.append(F.avg("price").alias("avg_price"))
-    aggs += [
+        F.avg("price").alias("avg_price"),
         F.min("price").alias(low_name),
         F.max("price").alias(high_name),
         F.stddev_samp("price").alias("price_stddev"),
-        F.min_by("price", order).alias("open_price"),
-        F.max_by("price", order).alias("close_price"),
+        F.min(ordered).alias("__first"),
+        F.max(ordered).alias("__last"),
     ]
-    return aggs
 
 
 def window_bars(trades: DataFrame, duration: str = "1 minute",
@@ -43,11 +48,11 @@ def window_bars(trades: DataFrame, duration: str = "1 minute",
     open) and ``volatility`` is deviation over mean (0 when the mean is not
     positive; NULL deviation for fewer than two prices stays NULL).
     """
-    order = F.struct("timestamp", "trade_id", arrival, "price")
     bars = (
         trades.where(F.col("timestamp").isNotNull())
         .groupBy("symbol", F.window("timestamp", duration).alias("window"))
-        .agg(*_bar_aggregates(order))
+        .agg(*_bar_aggregates(["timestamp", "trade_id", arrival]))
+        .withColumns({"open_price": F.col("__first.__price"), "close_price": F.col("__last.__price")})
     )
     return bars.select(
         "symbol",
@@ -94,11 +99,11 @@ def daily_bars(trades: DataFrame) -> DataFrame:
     event time are left out. Open and close follow ``(timestamp, trade_id)``.
     Volatility is NULL when the deviation is NULL (fewer than two prices).
     """
-    order = F.struct("timestamp", "trade_id")
     bars = (
         trades.where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull())
         .groupBy("symbol", F.to_date("timestamp").alias("trade_date"))
-        .agg(*_bar_aggregates(order, "high_price", "low_price"))
+        .agg(*_bar_aggregates(["timestamp", "trade_id"], "high_price", "low_price"))
+        .withColumns({"open_price": F.col("__first.__price"), "close_price": F.col("__last.__price")})
     )
     vol = F.when(F.col("price_stddev").isNull(), F.lit(None).cast("double")) \
         .otherwise(bar_volatility("price_stddev", "avg_price"))
