@@ -76,3 +76,46 @@ def test_window_bars_match_brute_force(spark, rows):
         g = got[key]
         for field, value in w.items():
             assert same(value, getattr(g, field)), (key, field, value, getattr(g, field))
+
+
+bar_values = st.one_of(st.none(), st.just(float("nan")),
+                       st.sampled_from([-20.0, -15.0, -14.99, 0.0, 0.5, 1.0, 15.0, 15.01, 30.0]))
+volumes = st.one_of(st.none(), st.sampled_from([0, 100_000, 100_001, 500_000, 500_001, 1_000_000, 1_000_001]))
+volatilities = st.one_of(st.none(), st.just(float("nan")), st.sampled_from([0.0, 0.0009, 0.001, 0.5]))
+
+
+def expected_rules(change, volume, volatility):
+    """The four rules written out directly: strict comparisons, NULL never
+    matches, NaN compares above every number (Spark's ordering)."""
+    def gt(a, b):
+        return a is not None and (math.isnan(a) or a > b)
+
+    def lt(a, b):
+        return a is not None and not math.isnan(a) and a < b
+
+    out = []
+    if gt(change, 15) and volume is not None and volume > 100_000:
+        out.append("pump_and_dump")
+    if volume is not None and volume > 500_000 and change is not None and lt(abs(change), 1) \
+            and lt(volatility, 0.001):
+        out.append("wash_trading")
+    if volume is not None and volume > 1_000_000:
+        out.append("volume_spike")
+    if lt(change, -15):
+        out.append("price_manipulation")
+    return out
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(bars=st.lists(st.tuples(bar_values, volumes, volatilities), min_size=1, max_size=30))
+def test_rules_match_direct_predicates(spark, bars):
+    from tickwatch.operators import rules as R
+
+    rows = [(f"S{i}", BASE, c, v, vol) for i, (c, v, vol) in enumerate(bars)]
+    df = spark.createDataFrame(rows, "symbol string, window_start timestamp, price_change_pct double, "
+                                     "total_volume bigint, volatility double")
+    got = {}
+    for r in R.apply_rules(df, as_of=BASE).collect():
+        got.setdefault(r.symbol, []).append(r.alert_type)
+    for i, (c, v, vol) in enumerate(bars):
+        assert got.get(f"S{i}", []) == expected_rules(c, v, vol), (c, v, vol)
