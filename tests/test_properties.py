@@ -119,3 +119,53 @@ def test_rules_match_direct_predicates(spark, bars):
         got.setdefault(r.symbol, []).append(r.alert_type)
     for i, (c, v, vol) in enumerate(bars):
         assert got.get(f"S{i}", []) == expected_rules(c, v, vol), (c, v, vol)
+
+
+day_rows = st.lists(st.tuples(
+    st.sampled_from(["A", "B"]),
+    st.integers(0, 40),
+    st.one_of(st.none(), st.sampled_from([0.0, 10.0, 10.5, 11.0, 12.0])),
+    st.one_of(st.none(), st.sampled_from([0.0, 1000.0, 1500.0])),
+    st.one_of(st.none(), st.sampled_from([0.0, 0.01, 0.02])),
+), min_size=1, max_size=40, unique_by=lambda r: (r[0], r[1]))
+
+
+def feature_brute_force(rows):
+    out = {}
+    for sym in {r[0] for r in rows}:
+        series = sorted((r for r in rows if r[0] == sym), key=lambda r: r[1])
+        closes = [r[2] for r in series]
+        vols = [r[3] for r in series]
+        volat = [r[4] for r in series]
+        for i, r in enumerate(series):
+            window_c = closes[max(0, i - 4):i + 1]
+            window_v = vols[max(0, i - 4):i + 1]
+            ma5p = sum(window_c) / 5 if len(window_c) == 5 and None not in window_c else None
+            ma5v = sum(window_v) / 5 if len(window_v) == 5 and None not in window_v else None
+            prev_c = next((c for c in reversed(closes[:i]) if c is not None), None)
+            prev_v = next((v for v in reversed(volat[:i]) if v is not None), None)
+            mom = None if r[2] is None or not prev_c else r[2] / prev_c - 1
+            vchg = None if r[4] is None or not prev_v else r[4] / prev_v - 1
+            ratio = None if r[3] is None or not ma5v else r[3] / ma5v
+            out[(sym, r[1])] = dict(ma5_price=ma5p, ma5_volume=ma5v, price_momentum=mom,
+                                    volatility_change=vchg, volume_ratio=ratio)
+    return out
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=day_rows)
+def test_daily_features_match_brute_force(spark, rows):
+    from tickwatch.operators import features as FT
+
+    day0 = dt.date(2025, 1, 1)
+    data = [(s, day0 + dt.timedelta(days=d), c, c, c, c, v, 1, 0.0, vol) for s, d, c, v, vol in rows]
+    schema = ("symbol string, trade_date date, open_price double, close_price double, high_price double, "
+              "low_price double, total_volume double, trade_count long, price_change_pct double, "
+              "volatility double")
+    got = {(r.symbol, (r.trade_date - day0).days): r
+           for r in FT.add_features(FT.as_measures(spark.createDataFrame(data, schema))).collect()}
+    want = feature_brute_force(rows)
+    assert set(got) == set(want)
+    for key, w in want.items():
+        for field, value in w.items():
+            assert same(value, getattr(got[key], field)), (key, field, value, getattr(got[key], field))
