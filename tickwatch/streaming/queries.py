@@ -333,3 +333,19 @@ def start_console(df: DataFrame, mode: str = "append", trigger: dict | None = No
     writer = df.writeStream.format("console").option("truncate", False).outputMode(mode)
     return writer.trigger(**trigger).start() if trigger else writer.start()
 
+
+
+def start_live_surveillance(spark: SparkSession, bootstrap_servers: str, trades_topic: str,
+                            alerts_topic: str, checkpoint: str, every: str = "10 seconds",
+                            max_offsets_per_trigger: int | None = None, monitor: bool = False):
+    """The live deployment: the Kafka trade topic in, alert payloads to the Kafka alert topic.
+
+    Runs on a processing-time trigger; ``max_offsets_per_trigger`` bounds each
+    micro-batch so a backlog is worked off in steps. Needs the Kafka connector
+    on the classpath and a checkpoint folder on shared storage.
+    """
+    records = M.read_topic_stream(spark, "kafka", bootstrap_servers=bootstrap_servers,
+                                  topic=trades_topic, max_per_trigger=max_offsets_per_trigger)
+    return start_trade_alerts(records, None, checkpoint, monitor=monitor,
+                              trigger={"processingTime": every},
+                              topic_writer=M.kafka_topic_writer(bootstrap_servers, alerts_topic))
