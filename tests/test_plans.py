@@ -104,3 +104,23 @@ def test_history_append_twice_appends_nothing(spark):
     grown = history.unionByName(new)
     again, _ = ST.append_alert_history(decoded, grown, created_at=dt.datetime(2025, 1, 1))
     assert new.count() > 0 and again.count() == 0
+
+
+def test_sizing_for_input(spark):
+    from tickwatch.session import size_for_input
+
+    keys = ["spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.skewJoin.enabled"]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        assert size_for_input(spark, 100 * 1024 ** 4, total_cores=8000) == 200_000
+        assert size_for_input(spark, 10 * 1024 ** 3, total_cores=64) == 128
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "128"
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(256 * 1024 ** 2)
+        assert size_for_input(spark, 1024, total_cores=4) == 8
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
