@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     checkpoint_root(edges.sparkSession)
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
-    edges, before = edges.distinct().checkpoint(), None
+    edges = edges.distinct()
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -26,8 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = up.groupBy("a").agg(F.min("b").alias("m"))
         down = up.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = down.union(least).distinct().checkpoint()
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")) \
+            .union(edges.select("b", F.lit(0), F.lit(1)))
+        open_ends = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0")
+        if open_ends.isEmpty():
             nodes = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
             return nodes.union(edges.select("b", "b").distinct())
-        before = now

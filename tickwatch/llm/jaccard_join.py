@@ -37,7 +37,7 @@ from .components import connected_components
 from .words import WHITE, Words, find_words, mix, slabs, window_keys
 
 SHINGLE = 5
-CELLS = 1 << 21          # of the table of counts
+CELLS = 1 << 20          # of the table of counts
 SLICES = 64              # parts in which the table is summed
 BLOCK = 64               # members of a group whose shingles are united
 BROADCAST_ROWS = 1_000_000
@@ -74,7 +74,7 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for part in slabs(batch, "text"):
                 keys = np.concatenate([*_sets(part["text"]), np.zeros(0, np.uint64)])
-                table += np.bincount((keys % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+                np.add.at(table, (keys % np.uint64(CELLS)).astype(np.int64), 1)
         small = table.astype(np.uint16 if table.max() < 1 << 16 else np.int64)
         for i in range(SLICES):
             yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()),
@@ -177,32 +177,32 @@ def link_documents(docs: DataFrame) -> DataFrame:
     copies = filled.select("doc_id", "a", "b", "n").join(
         filled.groupBy("a", "b", "n").agg(F.min("doc_id").alias("id")), ["a", "b", "n"]) \
         .where("doc_id != id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    groups = connected_components(_linked(pairs, _sets_of(docs, ids)).union(copies))
-    more = _links_between(docs, shared, groups).checkpoint()
-    if not more.isEmpty():
-        groups = connected_components(more.union(groups.select("node", "component")))
+    links = _linked(pairs, _sets_of(docs, ids)).checkpoint()
+    groups = links
+    for _ in range(2):  # a centre may itself belong to a more typical one
+        further = links.select(F.col("a").alias("b"), F.col("b").alias("c"))
+        groups = groups.join(further, "b", "left").select("a", F.coalesce("c", "b").alias("b"))
+    links = links.union(_links_between(docs, shared, groups)).union(copies)
+    groups = connected_components(links)
     return rows.select("doc_id", F.col("n").alias("n_shingles")).join(
         groups, F.col("doc_id") == F.col("node"), "left") \
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def _links_between(docs: DataFrame, shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links between different groups, found through their blocks' united shingles."""
+    """Links between different groups (a, centre b), found through their blocks' united shingles."""
     members = shared.select("token", "id", "n", "rest").union(
         shared.select("token", "centre.id", "centre.n", "centre.rest").distinct())
-    members = members.join(groups, F.col("id") == F.col("node"), "left") \
-        .withColumn("component", F.coalesce("component", "id")) \
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(1 << 30)))
-    # A linked pair's smaller set holds the shingle among the rest that a link of equals needs.
+    members = members.join(groups, F.col("id") == F.col("a"), "left").withColumn("component", F.coalesce("b", "id"))
     several = members.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("token")
-    members = members.join(several, "token").where("5 * rest >= 4 * n").drop("node").checkpoint()
+    members = members.join(several, "token").drop("a", "b").checkpoint()
 
     sizes = members.select("id", "component", "n").distinct()
     ranked = Window.partitionBy("component", F.floor(F.log2("n") * 4)).orderBy("n", "id")
     blocks = sizes.withColumn("block", F.struct(
         F.col("component"), F.floor(F.log2("n") * 4).alias("size"), F.floor((F.row_number().over(ranked) - 1) / BLOCK).alias("part")))
-    members = members.drop("block").join(blocks.select("id", "n", "block"), ["id", "n"])
+    members = members.join(blocks.select("id", "n", "block"), ["id", "n"])
     matrix = members.groupBy("token", "block").agg(F.min("n").alias("least_n"), F.max("rest").alias("most_rest"))
     asks = members.select("token", F.col("id").alias("ask"), F.col("component").alias("of"), F.col("n").alias("ask_n"), "rest")
     bound = asks.join(matrix, "token").where(

@@ -8,6 +8,8 @@ chance of about 2**-64. Nulls count as empty texts.
 
 from __future__ import annotations
 
+import ctypes
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -116,11 +118,24 @@ def characters(data: np.ndarray) -> np.ndarray:
     return total
 
 
-def slabs(batch: pa.RecordBatch, column: str, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+@functools.cache
+def _keep_memory() -> None:
+    """Let the process reuse the memory of freed arrays, instead of returning it and asking again for each slab."""
+    try:
+        set_option = ctypes.CDLL(None).mallopt
+    except AttributeError:  # another C library
+        return
+    trim_threshold, mmap_threshold = -1, -3
+    set_option(trim_threshold, 1 << 28)
+    set_option(mmap_threshold, 1 << 26)
+
+
+def slabs(batch: pa.RecordBatch, column: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``most`` bytes of text each.
 
     A longer text gets a slab of its own, so memory follows the longest text.
     """
+    _keep_memory()
     texts = batch.column(batch.schema.get_field_index(column))
     size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     at = 0
