@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     checkpoint_root(edges.sparkSession)
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
-    edges = edges.distinct()
+    edges = edges.distinct().checkpoint()
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))

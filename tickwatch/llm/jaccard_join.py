@@ -182,6 +182,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     for _ in range(2):  # a centre may itself belong to a more typical one
         further = links.select(F.col("a").alias("b"), F.col("b").alias("c"))
         groups = groups.join(further, "b", "left").select("a", F.coalesce("c", "b").alias("b"))
+    groups = groups.checkpoint()
     links = links.union(_links_between(docs, shared, groups)).union(copies)
     groups = connected_components(links)
     return rows.select("doc_id", F.col("n").alias("n_shingles")).join(
