@@ -9,11 +9,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tickwatch.functions.columns import upper_alpha_symbol
 from tickwatch.models import isolation_forest as IF
 from tickwatch.models import reconstruction as RC
 from tickwatch.models import scaling
 from tickwatch.operators import bars as B
 from tickwatch.operators import features as FT
+from tickwatch.operators import lookups as L
 from tickwatch.operators import rules as R
 from tickwatch.operators import store as ST
 from tickwatch.operators import trades as TR
@@ -468,3 +470,41 @@ def test_split_write_and_known_symbols(spark, tmp_path):
     yes, no = write_split(Q.tag_known(rows, instruments), str(tmp_path / "split"), flag="known")
     assert sorted(r.n for r in spark.read.parquet(yes).collect()) == [1, 3]
     assert [r.n for r in spark.read.parquet(no).collect()] == [2]
+
+
+def test_messages_are_decoded_strictly(spark):
+    # Made-up records: only the first is a sound trade.
+    sound = '{"symbol": "ABC", "price": 1.5, "timestamp": "2025-09-01T12:30:00", "trade_id": "t1"}'
+    values = [sound, sound + " junk", sound + ", " + sound, sound[:40], '["ABC"]', None,
+              '{"symbol": 123, "trade_id": {"a": 1}, "timestamp": "12:30", "price": 2}',
+              '{"symbol": "X", "timestamp": "2025"}']
+    records = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "offset long, value string")
+    got = [(r.symbol, r.price, str(r.timestamp or ""), r.trade_id) for r in M.parse_trades(records, ["offset"]).orderBy("offset").collect()]
+    nothing = (None, None, "", None)
+    assert got == [("ABC", 1.5, "2025-09-01 12:30:00", "t1"), *[nothing] * 5, (None, 2.0, "", None), ("X", None, "", None)]
+
+
+def test_symbols_end_where_the_text_ends(spark):
+    rows = spark.createDataFrame([("ABC",), ("ABC\n",), ("abc",), ("",), ("ABCDEFG",)], "symbol string")
+    assert [r[0] for r in rows.select(upper_alpha_symbol("symbol")).collect()] == [True, False, False, False, False]
+
+
+def test_alert_rate_timeline(spark):
+    at = [dt.datetime(2025, 9, 1, 12, 59, 59), dt.datetime(2025, 9, 1, 12), dt.datetime(2025, 9, 1, 14)]
+    rows = L.alert_rate_timeline(spark.createDataFrame([(t,) for t in at], "detected_at timestamp")).collect()
+    assert [(r.period_start.hour, r.alerts) for r in rows] == [(12, 2), (14, 1)]
+
+
+def test_a_model_version_needs_all_its_keys(spark):
+    registry = spark.createDataFrame([], MODEL_VERSIONS)
+    new = [("forest", "1", "isolation_forest", dt.datetime(2025, 9, 1))]
+    schema = "model_name string, version string, model_type string, training_date timestamp"
+    assert ST.register_model(registry, spark.createDataFrame(new, schema)).count() == 1
+    for bad in ([new[0][:2] + (None, new[0][3])], new * 2):
+        with pytest.raises(ValueError):
+            ST.register_model(registry, spark.createDataFrame(bad, schema))
+
+
+MODEL_VERSIONS = ("model_name string, version string, model_type string, accuracy decimal(5,4), precision_score decimal(5,4), "
+                  "recall decimal(5,4), f1_score decimal(5,4), training_date timestamp, active boolean, model_path string, "
+                  "hyperparameters string, created_at timestamp")

@@ -64,4 +64,4 @@ def reasons(*checks: tuple[str, Column]) -> Column:
 
 def upper_alpha_symbol(c, max_len: int = 6) -> Column:
     """True when the text is 1 to ``max_len`` upper-case letters A-Z."""
-    return col(c).rlike(f"^[A-Z]{{1,{max_len}}}$")
+    return col(c).rlike(rf"\A[A-Z]{{1,{max_len}}}\z")

@@ -208,21 +208,20 @@ def _local_pass(bc, epoch: int, seed: int, batch_size: int, column: str, dropout
 
 
 def fit_autoencoder(sequences: DataFrame, keys=("symbol", "end_date"), epochs: int = 50,
-                    batch_size: int = 32, validation_split: float = 0.2, shards: int | None = None,
+                    batch_size: int = 32, validation_split: float = 0.2, shards: int = 4,
                     patience: int = 10, seed: int = 42, column: str = "sequence",
-                    rows_per_shard: int = 2000, dropout: float = 0.2):
+                    dropout: float = 0.2):
     """Train on ``sequences``; returns ``(model, history)`` with loss per epoch.
 
-    ``shards`` defaults to one per ``rows_per_shard`` sequences (at least 4),
-    so each local pass stays small however many symbols are trained on.
+    Each epoch trains on ``shards`` parts side by side and averages them. The
+    number shapes the fitted model, so it is a setting and never follows the
+    size of the input; raise it to train on more sequences at once.
     """
     spark = sequences.sparkSession
     checkpoint_root(spark)
     # Every epoch reads the sequences again: compute them once into the shared
     # checkpoint folder, already partitioned by shard for the grouped passes.
     sequences = sequences.checkpoint(eager=True)
-    if shards is None:
-        shards = max(4, -(-sequences.count() // rows_per_shard))
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
     data = sequences.select(*keys, column, h.alias("__h"))
     is_val = (F.pmod(F.col("__h"), F.lit(1000)) < F.lit(int(validation_split * 1000)))

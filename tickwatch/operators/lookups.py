@@ -148,3 +148,9 @@ def alert_totals(history: DataFrame) -> DataFrame:
     """Total stored alerts: the sum of the per-group counts, 0 for none."""
     return alert_stats(history, with_times=False).agg(
         F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("total_alerts"))
+
+
+def alert_rate_timeline(history: DataFrame, period: str = "1 hour") -> DataFrame:
+    """Number of alerts in each period that has any, by detection time; periods count from 1970 in UTC."""
+    return (history.groupBy(F.window("detected_at", period).start.alias("period_start"))
+            .agg(F.count("*").alias("alerts")).orderBy("period_start"))

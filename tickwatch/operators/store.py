@@ -167,8 +167,7 @@ def _length_over(c: str, n: int) -> Column:
     return F.char_length(F.col(c)) > F.lit(n)
 
 
-def load_instruments(instruments: DataFrame, feed: DataFrame, loaded_at=None,
-                     max_rounds: int = 1000) -> tuple[DataFrame, DataFrame]:
+def load_instruments(instruments: DataFrame, feed: DataFrame, loaded_at=None) -> tuple[DataFrame, DataFrame]:
     """Add feed lines whose symbol is not yet listed; existing rows stay unchanged.
 
     Lines are taken in ``line_no`` order. A line is rejected, with reasons,
@@ -207,7 +206,7 @@ def load_instruments(instruments: DataFrame, feed: DataFrame, loaded_at=None,
     checkpoint_root(feed.sparkSession)
     added = None
     rejected_late = None
-    for _ in range(max_rounds):
+    while True:
         # Each round builds on the last; checkpointing cuts the growing lineage.
         pending = pending.checkpoint(eager=True)
         if pending.isEmpty():
@@ -270,6 +269,12 @@ def register_model(registry: DataFrame, registration: DataFrame, created_at=None
         "model_path", hp.cast("string").alias("hyperparameters"),
         as_timestamp(created_at).alias("created_at"),
     )
+    unnamed = new.where("model_name is null or version is null or model_type is null or training_date is null")
+    if not unnamed.isEmpty():
+        raise ValueError("a model version needs its name, version, type and training date")
+    repeated = new.groupBy("model_name", "version").count().where("count > 1")
+    if not repeated.isEmpty():
+        raise ValueError("a model version is registered twice at once")
     clash = new.join(registry.select("model_name", "version"), ["model_name", "version"], "left_semi")
     if not clash.isEmpty():
         dup = clash.select("model_name", "version").first()

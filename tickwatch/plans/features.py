@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..models import scaling
 from ..operators import features as FT
+from ..session import scratch_path
 from ..sources.tables import read_table
 from .clock import AS_OF_DATE
 
@@ -59,7 +60,9 @@ def sliding_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_sequences(spark: SparkSession, root: str) -> DataFrame:
-    scaled, _ = scaling.normalize_sequences(sliding_sequences(spark, root))
+    """Scaled sequences; the means and deviations are written for scoring later ones alike."""
+    scaled, scaler = scaling.normalize_sequences(sliding_sequences(spark, root))
+    scaler.to_frame(spark).write.parquet(scratch_path(spark, "models/scaler"))
     return scaled
 
 

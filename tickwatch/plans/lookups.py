@@ -90,8 +90,16 @@ def alert_totals(spark: SparkSession, root: str) -> DataFrame:
     return L.alert_totals(read_table(spark, root, "alert_history"))
 
 
-def query_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Runs a parameterised query over the stored tables registered as views."""
-    register_views(read_tables(spark, root, ["trade_ticks", "daily_bars", "alert_history",
-                                             "instruments", "model_versions"]))
-    return spark.sql(ALERTS_PER_SYMBOL_SQL, args={"severity": "high"})
+def query_tables(spark: SparkSession, root: str, sql: str = ALERTS_PER_SYMBOL_SQL,
+                 args: dict | None = None) -> DataFrame:
+    """Runs SQL with named parameters over the stored tables, seen as views.
+
+    Without ``sql`` it counts the high-severity alerts of each symbol.
+    """
+    register_views(read_tables(spark, root))
+    return spark.sql(sql, args=args or ({"severity": "high"} if sql == ALERTS_PER_SYMBOL_SQL else {}))
+
+
+def alert_rate_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Stored alerts per hour, for the dashboard's timeline."""
+    return L.alert_rate_timeline(read_table(spark, root, "alert_history"))

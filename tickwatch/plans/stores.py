@@ -112,7 +112,7 @@ def append_alert_history(spark: SparkSession, root: str) -> DataFrame:
 def merge_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     """Merges the trade feed's daily bars into the stored ones; returns the keys on both sides."""
     daily = read_table(spark, root, "daily_bars")
-    increments = B.daily_bars_from_trades(read_table(spark, root, "trade_ticks"))
+    increments = _written(B.daily_bars_from_trades(read_table(spark, root, "trade_ticks")), "tables/daily_increments")
     write_table(ST.merge_daily_bars(daily, increments), scratch_path(spark, "tables/daily_bars"))
     return ST.merge_daily_bars(daily, increments, overlap_only=True)
 
@@ -162,8 +162,10 @@ def running_stats(spark: SparkSession, root: str) -> DataFrame:
 def validate_trades(spark: SparkSession, root: str) -> DataFrame:
     """Checks every delivery; writes accepted and rejected rows apart; returns all rows."""
     checked = Q.validate_trades(read_table(spark, root, "trade_ticks"))
-    write_split(checked, scratch_path(spark, "checked/trades"))
-    return checked
+    folder = scratch_path(spark, "checked/trades")
+    write_split(checked, folder)
+    written = spark.read.parquet(folder)
+    return written.withColumn("accepted", F.col("accepted").cast("boolean")).select(checked.columns)
 
 
 def validate_daily_bars(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from ..schemas import ALERT_FIELDS, ALERT_JSON, TOPIC_RECORD, TRADE_FIELDS, TRADE_JSON
 from ..session import ensure_utc
@@ -60,9 +61,31 @@ def record_arrival() -> Column:
                     F.col("offset").alias("o"))
 
 
+#: A full ISO date and time. Spark would also read "12:30" as today and "2025" as New Year.
+ISO_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?:Z|[+-][0-9]{2}:?[0-9]{2})?\z"
+
+
 def _decoded(records: DataFrame, schema, keep: list[str]) -> DataFrame:
-    return records.select(
-        *keep, F.from_json(F.col("value").cast("string"), schema).alias("msg"))
+    """The message as ``msg`` and, to tell the JSON types of its fields, as ``raw``.
+
+    The value is read as the only element of an array: text after the object
+    would otherwise go unnoticed. Anything but one object gives NULL.
+    """
+    value = F.col("value").cast("string")
+    listed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), ArrayType(schema))
+    whole = (F.size(listed) == 1) & value.rlike(r"\}\s*\z")
+    return records.select(*keep, F.when(whole, F.get(listed, F.lit(0))).alias("msg"),
+                          F.when(whole, F.try_parse_json(value)).alias("raw"))
+
+
+def _field(name: str, schema) -> Column:
+    """A field of the message; texts must be JSON texts, times full ISO times. Metadata stays JSON text."""
+    value = F.col(f"msg.{name}")
+    if name in ("timestamp", "detected_at"):
+        return F.when(value.rlike(ISO_TIME), F.try_to_timestamp(value)).alias(name)
+    if isinstance(schema[name].dataType, StringType) and name != "metadata":
+        return F.when(F.schema_of_variant(F.try_variant_get("raw", f"$.{name}", "variant")) == "STRING", value).alias(name)
+    return value.alias(name)
 
 
 def parse_trades(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -71,8 +94,7 @@ def parse_trades(records: DataFrame, keep: list[str] | None = None) -> DataFrame
     d = _decoded(records, TRADE_JSON, keep)
     return d.select(
         *keep,
-        *[F.try_to_timestamp(F.col("msg.timestamp")).alias("timestamp") if f == "timestamp"
-          else F.col(f"msg.{f}").alias(f) for f in TRADE_FIELDS],
+        *[_field(f, TRADE_JSON) for f in TRADE_FIELDS],
     )
 
 
@@ -82,8 +104,7 @@ def parse_alerts(records: DataFrame, keep: list[str] | None = None) -> DataFrame
     d = _decoded(records, ALERT_JSON, keep)
     return d.select(
         *keep,
-        *[F.try_to_timestamp(F.col("msg.detected_at")).alias("detected_at") if f == "detected_at"
-          else F.col(f"msg.{f}").alias(f) for f in ALERT_FIELDS],
+        *[_field(f, ALERT_JSON) for f in ALERT_FIELDS],
     )
 
 
