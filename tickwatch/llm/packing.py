@@ -15,6 +15,7 @@ packed as separate documents.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 
@@ -31,7 +32,7 @@ from .words import WHITE, find_words, slabs
 TOKENS = 4096
 SEPARATOR = 1
 SHARD = 20_000  # documents packed together
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 
 
 class WordTokenizer:
@@ -51,12 +52,15 @@ class WordTokenizer:
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves
         hidden = [b for b in range(256) if b not in shown]
         self.letters = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+        self.parts: dict[str, list[int]] = {}
         self.clear()
 
     def clear(self) -> None:
         self.place: dict[int, int] = {}
-        self.parts: dict[str, list[int]] = {}
-        self.ids, self.start, self.size, self.used = np.zeros(1 << 20, np.uint32), [], [], 0
+        if len(self.parts) > CACHED_WORDS // 2:
+            self.parts = {}
+        self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
+        self.start, self.size = np.zeros((2, CACHED_WORDS + 1), np.int64)
 
     def _part(self, part: str) -> list[int]:
         found = self.parts.get(part)
@@ -76,26 +80,31 @@ class WordTokenizer:
         keys, first, at = np.unique(words.key, return_index=True, return_inverse=True)
         if len(self.place) + len(keys) > CACHED_WORDS:
             self.clear()
-        places = np.empty(len(keys), np.int64)
-        for i, key in enumerate(keys.tolist()):
-            found = self.place.get(key)
-            if found is None:
-                k = first[i]
-                ids = self._word(words.data[words.start[k]:words.end[k]].tobytes().decode())
-                while self.used + len(ids) > len(self.ids):
-                    self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-                self.ids[self.used:self.used + len(ids)] = ids
-                found = self.place[key] = len(self.start)
-                self.start.append(self.used)
-                self.size.append(len(ids))
-                self.used += len(ids)
-            places[i] = found
-        start = np.fromiter((self.start[p] for p in places.tolist()), np.int64, len(places))[at]
-        size = np.fromiter((self.size[p] for p in places.tolist()), np.int64, len(places))[at]
+            if len(keys) > CACHED_WORDS:  # one text with more words than are kept
+                self.start, self.size = np.zeros((2, len(keys) + 1), np.int64)
+        known, listed = self.place, keys.tolist()
+        places = np.fromiter((known.get(key, -1) for key in listed), np.int64, len(listed))
+        new, ids = np.flatnonzero(places < 0), []
+        for i, k in zip(new.tolist(), first[new].tolist(), strict=True):
+            found = self._word(words.data[words.start[k]:words.end[k]].tobytes().decode())
+            places[i] = known[listed[i]] = len(known)
+            self.start[places[i]], self.size[places[i]] = self.used + len(ids), len(found)
+            ids += found
+        while self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        self.ids[self.used:self.used + len(ids)] = ids
+        self.used += len(ids)
+        start, size = self.start[places][at], self.size[places][at]
         to = np.concatenate([[0], np.cumsum(size)])
         return self.ids[np.repeat(start - to[:-1], size) + np.arange(to[-1])], to[words.first]
 
 
+@functools.lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process, so that its words stay known."""
+    return WordTokenizer(definition)
+
+
 def tokenize(docs: DataFrame, tokenizer: str, tokens: int = TOKENS, separator: int = SEPARATOR) -> DataFrame:
     """Per piece of a document: doc_id, piece, start, and its ids as little-endian 32-bit numbers.
 
@@ -105,7 +114,7 @@ def tokenize(docs: DataFrame, tokenizer: str, tokens: int = TOKENS, separator: i
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordTokenizer(definition.value)
+        encode = _tokenizer(definition.value)
         for batch in batches:
             for part in slabs(batch, "text"):
                 found, first = encode(part["text"])
