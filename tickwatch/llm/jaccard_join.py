@@ -111,22 +111,22 @@ def _profiles(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                     n.append(len(keys))
                     a.append(int(keys.sum(dtype=np.uint64)) - 2**63)
                     b.append(int(mix(keys ^ np.uint64(SHINGLE)).sum(dtype=np.uint64)) - 2**63)
-                    typical.append(float(common.mean()) if len(keys) else 0.0)
+                    typical.append(int(common.mean()) if len(keys) else 0)
                     first.append(keys[np.argsort(common, kind="stable")[:len(keys) - need + bool(need)]].view(np.int64))
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in first])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(n, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()),
-                     pa.array(typical, pa.float64()),
+                     pa.array(typical, pa.int64()),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*first, np.zeros(0, np.int64)])))],
                     names=["doc_id", "n", "a", "b", "typical", "first"])
 
-    return docs.mapInArrow(profile, "doc_id bigint, n bigint, a bigint, b bigint, typical double, first array<bigint>")
+    return docs.mapInArrow(profile, "doc_id bigint, n bigint, a bigint, b bigint, typical bigint, first array<bigint>")
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """(id, tokens) of the documents named in ``ids`` (id)."""
+    """(id, to, tokens) of the documents named in ``ids`` (id, to): their sets, on their way to another's."""
     few = ids.count() <= BROADCAST_ROWS
-    some = docs.join(F.broadcast(ids) if few else ids, F.col("doc_id") == F.col("id"), "left_semi")
+    some = docs.join(F.broadcast(ids) if few else ids, F.col("doc_id") == F.col("id")).select("id", "to", "text")
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,17 +134,17 @@ def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
                 sets = [x.view(np.int64) for x in _sets(part["text"])]
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*sets, np.zeros(0, np.int64)])))],
-                    names=["id", "tokens"])
+                    [part["id"], part["to"],
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*sets, np.zeros(0, np.int64)])))],
+                    names=["id", "to", "tokens"])
 
-    return some.mapInArrow(tokens, "id bigint, tokens array<bigint>")
+    return some.mapInArrow(tokens, "id bigint, to bigint, tokens array<bigint>")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-    x = sets.select(F.col("id").alias("a"), F.col("tokens").alias("x"))
-    y = sets.select(F.col("id").alias("b"), F.col("tokens").alias("y"))
-    both = pairs.join(x, "a").join(y, "b")
+def _linked(sent: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough: ``sent`` (id, to, tokens) against the sets of ``to``."""
+    both = sent.select(F.col("id").alias("a"), F.col("to").alias("b"), F.col("tokens").alias("x")) \
+        .join(sets.select(F.col("id").alias("b"), F.col("tokens").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))
     return both.where(9 * shared >= 4 * (F.size("x") + F.size("y"))).select("a", "b")
 
@@ -173,11 +173,13 @@ def link_documents(docs: DataFrame) -> DataFrame:
     may_link = "9 * least(rest, centre.rest) >= 4 * (n + centre.n)"
     pairs = shared.where(may_link).groupBy(F.col("id").alias("a"), F.col("centre.id").alias("b")).count() \
         .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")).checkpoint()
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    nowhere = F.lit(None).cast("long").alias("to")
+    centres = pairs.select(F.col("b").alias("id"), nowhere).distinct()
     copies = filled.select("doc_id", "a", "b", "n").join(
         filled.groupBy("a", "b", "n").agg(F.min("doc_id").alias("id")), ["a", "b", "n"]) \
         .where("doc_id != id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    links = _linked(pairs, _sets_of(docs, ids)).checkpoint()
+    links = _linked(_sets_of(docs, pairs.select(F.col("a").alias("id"), F.col("b").alias("to"))),
+                    _sets_of(docs, centres)).checkpoint()
     groups = links
     for _ in range(2):  # a centre may itself belong to a more typical one
         further = links.select(F.col("a").alias("b"), F.col("b").alias("c"))
@@ -212,15 +214,16 @@ def _links_between(docs: DataFrame, shared: DataFrame, groups: DataFrame) -> Dat
     bound = bound.groupBy("ask", "ask_n", "block").agg(F.min("least_n").alias("least_n")).checkpoint()
 
     inside = blocks.join(bound.select("block").distinct(), "block")
-    ids = bound.select(F.col("ask").alias("id")).union(inside.select("id")).distinct().checkpoint()
+    ids = bound.select(F.col("ask").alias("id")).union(inside.select("id")).distinct() \
+        .withColumn("to", F.lit(None).cast("long")).checkpoint()
     sets = _sets_of(docs, ids).checkpoint()
     unions = inside.join(sets, "id").groupBy("block").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("union"))
     opened = bound.join(sets.select(F.col("id").alias("ask"), "tokens"), "ask").join(unions, "block") \
         .where(9 * F.size(F.array_intersect("tokens", "union")) >= 4 * (F.col("ask_n") + F.col("least_n"))) \
         .select("ask", "ask_n", "block")
     pairs = opened.join(inside, "block").where("5 * least(n, ask_n) >= 4 * greatest(n, ask_n)") \
-        .select(F.col("ask").alias("a"), F.col("id").alias("b")).distinct()
-    return _linked(pairs, sets)
+        .select(F.col("ask"), F.col("id").alias("to")).distinct()
+    return _linked(pairs.join(sets.select(F.col("id").alias("ask"), "tokens"), "ask").withColumnRenamed("ask", "id"), sets)
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
