@@ -210,8 +210,7 @@ def _links_between(docs: DataFrame, shared: DataFrame, groups: DataFrame) -> Dat
     asks = members.select("token", F.col("id").alias("ask"), F.col("component").alias("of"), F.col("n").alias("ask_n"), "rest")
     bound = asks.join(matrix, "token").where(
         "of > block.component and 9 * least(rest, most_rest) >= 4 * (ask_n + least_n)") \
-        .select("ask", "ask_n", "block", "least_n").distinct()
-    bound = bound.groupBy("ask", "ask_n", "block").agg(F.min("least_n").alias("least_n")).checkpoint()
+        .groupBy("ask", "ask_n", "block").agg(F.min("least_n").alias("least_n")).checkpoint()
 
     inside = blocks.join(bound.select("block").distinct(), "block")
     ids = bound.select(F.col("ask").alias("id")).union(inside.select("id")).distinct() \
