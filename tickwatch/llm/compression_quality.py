@@ -76,11 +76,12 @@ def differences(texts: pa.Array, compressors: list) -> np.ndarray:
 
 
 def fit_quality(sample: pd.DataFrame, share: float) -> QualityModel:
-    """Fit on rows of (text, label): even rows build the dictionaries, odd ones calibrate.
+    """Fit on rows of (text, label): every second row of a label calibrates, the others build the dictionaries.
 
     ``share`` is the share of good documents among all labelled ones.
     """
-    build, check = sample[::2], sample[1::2]
+    second = sample.groupby("label").cumcount() % 2 == 1
+    build, check = sample[~second], sample[second]
     views = {y: [_views(np.frombuffer(t.encode(), np.uint8)) for t in build.text[build.label == y]] for y in (0, 1)}
     model = QualityModel([(_dictionary([v[k] for v in views[1]]), _dictionary([v[k] for v in views[0]])) for k in (0, 1)],
                          [0.0], [share])
