@@ -97,6 +97,8 @@ def search(words: Words, tests: Suffixes) -> Matches:
             shard = shard[order]
             low, high = np.searchsorted(shard, rows, "left"), np.searchsorted(shard, rows, "right")
             n = high - low
+            if not n.any():
+                continue
             which = np.repeat(np.arange(len(rows)), n)
             hit = at[order[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + low[which]]]
             found.append((item[which], position[which], hit, np.full(len(hit), size)))
