@@ -9,7 +9,7 @@ functions run on a streaming DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import bar_volatility, pct_change, thousands
@@ -37,7 +37,7 @@ def _bar_aggregates(order: list, high_name="max_price", low_name="min_price"):
 
 
 def window_bars(trades: DataFrame, duration: str = "1 minute",
-                arrival: str = "ingested_at") -> DataFrame:
+                arrival: str = "ingested_at", extra: dict[str, Column] | None = None) -> DataFrame:
     """Tumbling bars per symbol: ``[window_start, window_end)``.
 
     Open and close are the prices of the first and last trade by
@@ -46,12 +46,14 @@ def window_bars(trades: DataFrame, duration: str = "1 minute",
     out; NULL symbols form their own group. Empty windows give no row.
     ``price_change_pct`` is open-to-close in percent (NULL for a zero or NULL
     open) and ``volatility`` is deviation over mean (0 when the mean is not
-    positive; NULL deviation for fewer than two prices stays NULL).
+    positive; NULL deviation for fewer than two prices stays NULL). ``extra``
+    names further aggregates of a bar's trades, added as last columns.
     """
+    extra = extra or {}
     bars = (
         trades.where(F.col("timestamp").isNotNull())
         .groupBy("symbol", F.window("timestamp", duration).alias("window"))
-        .agg(*_bar_aggregates(["timestamp", "trade_id", arrival]))
+        .agg(*_bar_aggregates(["timestamp", "trade_id", arrival]), *(c.alias(n) for n, c in extra.items()))
         .withColumns({"open_price": F.col("__first.__price"), "close_price": F.col("__last.__price")})
     )
     return bars.select(
@@ -61,7 +63,7 @@ def window_bars(trades: DataFrame, duration: str = "1 minute",
         "trade_count", "total_volume", "avg_price", "min_price", "max_price",
         "price_stddev", "open_price", "close_price",
         pct_change("close_price", "open_price").alias("price_change_pct"),
-        bar_volatility("price_stddev", "avg_price").alias("volatility"),
+        bar_volatility("price_stddev", "avg_price").alias("volatility"), *extra,
     )
 
 
@@ -92,17 +94,19 @@ def archive_view(trades: DataFrame, arrival: str = "ingested_at") -> DataFrame:
     )
 
 
-def daily_bars(trades: DataFrame) -> DataFrame:
+def daily_bars(trades: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
     """One bar per symbol and UTC calendar date of the event time.
 
     Expects archived trades (one row per trade_id); rows without symbol or
     event time are left out. Open and close follow ``(timestamp, trade_id)``.
     Volatility is NULL when the deviation is NULL (fewer than two prices).
+    ``extra`` is as in :func:`window_bars`.
     """
+    extra = extra or {}
     bars = (
         trades.where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull())
         .groupBy("symbol", F.to_date("timestamp").alias("trade_date"))
-        .agg(*_bar_aggregates(["timestamp", "trade_id"], "high_price", "low_price"))
+        .agg(*_bar_aggregates(["timestamp", "trade_id"], "high_price", "low_price"), *(c.alias(n) for n, c in extra.items()))
         .withColumns({"open_price": F.col("__first.__price"), "close_price": F.col("__last.__price")})
     )
     vol = F.when(F.col("price_stddev").isNull(), F.lit(None).cast("double")) \
@@ -111,17 +115,17 @@ def daily_bars(trades: DataFrame) -> DataFrame:
         "symbol", "trade_date", "open_price", "close_price", "high_price",
         "low_price", "total_volume", "trade_count",
         pct_change("close_price", "open_price").alias("price_change_pct"),
-        vol.alias("volatility"),
+        vol.alias("volatility"), *extra,
     )
 
 
-def daily_bars_from_trades(trades: DataFrame) -> DataFrame:
+def daily_bars_from_trades(trades: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
     """Daily bars over the archive view of a raw trade feed.
 
     Only the columns the bars use travel through the de-duplication shuffle.
     """
     needed = trades.select("trade_id", "ingested_at", *ARCHIVE_TIE_ORDER)
-    return daily_bars(archive_view(needed))
+    return daily_bars(archive_view(needed), extra)
 
 
 def flag_volume_spikes(bars: DataFrame, threshold: float = 50_000) -> DataFrame:

@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .features import volume_ratio
+from .store import pick_per_key
+
 
 def _given(v) -> bool:
     return v is not None and not (isinstance(v, str) and v == "")
@@ -154,3 +157,24 @@ def alert_rate_timeline(history: DataFrame, period: str = "1 hour") -> DataFrame
     """Number of alerts in each period that has any, by detection time; periods count from 1970 in UTC."""
     return (history.groupBy(F.window("detected_at", period).start.alias("period_start"))
             .agg(F.count("*").alias("alerts")).orderBy("period_start"))
+
+
+def alert_case_report(history: DataFrame, daily: DataFrame, instruments: DataFrame) -> DataFrame:
+    """One case per symbol and UTC day with alerts, beside the instrument and that day's figures.
+
+    Cases without an instrument or a daily bar keep NULLs there. Should a
+    symbol or a day be stored twice, the least row stands for it.
+    """
+    def one(rows: DataFrame, keys: list[str], *fields: str) -> DataFrame:
+        return pick_per_key(rows.select(*keys, *fields), keys, F.struct(*fields), last=False)
+
+    day = ["symbol", "trade_date"]
+    cases = history.groupBy("symbol", F.to_date("detected_at").alias("trade_date")).agg(
+        F.count("*").alias("alerts"),
+        F.count_if(~F.coalesce("investigated", F.lit(False))).alias("open_alerts"),
+        F.array_sort(F.collect_set("alert_type")).alias("alert_types"))
+    return (cases.join(one(instruments, ["symbol"], "name", "sector"), "symbol", "left")
+            .join(one(daily, day, "close_price", "price_change_pct", "total_volume"), day, "left")
+            .join(volume_ratio(daily).groupBy(*day).agg(F.min("volume_ratio").alias("volume_ratio")), day, "left")
+            .select(*day, "name", "sector", "close_price", "price_change_pct", "total_volume", "volume_ratio",
+                    "alerts", "open_alerts", "alert_types"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -214,3 +216,26 @@ def alert_report(alerts: DataFrame) -> DataFrame:
         "description",
     )
 
+
+
+def evaluate_rules(bars: DataFrame, rules: Iterable[Rule] | None = None, truth: str = "anomalous") -> DataFrame:
+    """How well each rule, and ``any`` of them, finds the bars whose ``truth`` column is true.
+
+    One row per rule with its four counts, and accuracy, precision, recall and
+    F1 as fractions; a fraction whose divisor is 0 is NULL.
+    """
+    hits = {r.name: F.coalesce(r.predicate, F.lit(False)) for r in (RuleRegistry.default() if rules is None else rules)}
+    hits["any"] = reduce(or_, hits.values(), F.lit(False))
+    counts = bars.agg(F.count("*").alias("bars"), F.count_if(truth).alias("positives"), F.array(*(
+        F.struct(F.lit(name).alias("rule"), F.count_if(hit).alias("flagged"), F.count_if(hit & F.col(truth)).alias("true_positives"))
+        for name, hit in hits.items())).alias("rules"))
+    return counts.select("bars", "positives", F.inline("rules")).withColumns({
+        "false_positives": F.expr("flagged - true_positives"),
+        "false_negatives": F.expr("positives - true_positives"),
+        "true_negatives": F.expr("bars - flagged - positives + true_positives"),
+    }).select(
+        "rule", "true_positives", "false_positives", "false_negatives", "true_negatives",
+        F.try_divide(F.col("true_positives") + F.col("true_negatives"), "bars").alias("accuracy"),
+        F.try_divide("true_positives", "flagged").alias("precision_score"),
+        F.try_divide("true_positives", "positives").alias("recall"),
+        F.try_divide(2 * F.col("true_positives"), F.col("flagged") + F.col("positives")).alias("f1_score"))

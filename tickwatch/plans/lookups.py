@@ -103,3 +103,8 @@ def query_tables(spark: SparkSession, root: str, sql: str = ALERTS_PER_SYMBOL_SQ
 def alert_rate_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Stored alerts per hour, for the dashboard's timeline."""
     return L.alert_rate_timeline(read_table(spark, root, "alert_history"))
+
+
+def alert_case_report(spark: SparkSession, root: str) -> DataFrame:
+    """The investigators' case list: each symbol and day with stored alerts."""
+    return L.alert_case_report(*(read_table(spark, root, t) for t in ("alert_history", "daily_bars", "instruments")))

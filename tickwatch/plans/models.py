@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ..models import isolation_forest as IF
 from ..models import reconstruction as RC
 from ..models import scaling
+from ..operators.features import feature_table, sliding_sequences
 from ..sources.tables import read_table
-from .features import normalize_sequences, training_sequences
+from .features import SEQUENCE_LENGTH, normalize_sequences, training_sequences
 
 KEYS = ["symbol", "end_date"]
 
@@ -120,3 +121,45 @@ def persist_model(spark: SparkSession, root: str) -> DataFrame:
     after = IF.score_isolation_forest(scaling.flatten_sequences(rescaled), loaded, KEYS) \
         .select(*KEYS, F.col("score").alias("reloaded_score"), F.col("is_anomaly").alias("reloaded_flag"))
     return before.join(after, KEYS)
+
+
+def save_models(daily: DataFrame, as_of: str, folder: str) -> None:
+    """Fit both models on the training sequences up to a date and save them with scaler and cut-off."""
+    from ..models import autoencoder as AE
+    from ..models.store import save_autoencoder, save_isolation_forest
+
+    spark = daily.sparkSession
+    known = daily.where(F.col("trade_date") <= F.lit(as_of).cast("date"))
+    scaled, scaler = scaling.normalize_sequences(training_sequences(known, as_of))
+    forest = IF.fit_isolation_forest(scaling.flatten_sequences(scaled), KEYS)
+    save_isolation_forest(spark, forest, scaler, f"{folder}/isolation_forest")
+    network, _ = AE.fit_autoencoder(scaled, batch_size=16)
+    save_autoencoder(spark, AE.calibrate(scaled, network), scaler, f"{folder}/lstm_autoencoder")
+
+
+def score_with_saved(daily: DataFrame, after: str, folder: str) -> DataFrame:
+    """Scores of the sequences that end after a date, by both models saved in ``folder``; nothing is fitted."""
+    from ..models import autoencoder as AE
+    from ..models.store import load_autoencoder, load_isolation_forest
+
+    spark = daily.sparkSession
+    forest, forest_scaler = load_isolation_forest(spark, f"{folder}/isolation_forest")
+    network, network_scaler = load_autoencoder(spark, f"{folder}/lstm_autoencoder")
+    new = sliding_sequences(feature_table(daily), SEQUENCE_LENGTH).where(F.col("end_date") > F.lit(after).cast("date"))
+    by_forest = IF.score_isolation_forest(scaling.flatten_sequences(scaling.apply_scaler(new, forest_scaler)), forest, KEYS)
+    by_network = AE.score_autoencoder(scaling.apply_scaler(new, network_scaler), network).withColumnRenamed("error", "score")
+
+    def rows(scores: DataFrame, model_type: str, threshold: float) -> DataFrame:
+        return scores.select(F.lit(model_type).alias("model_type"), *KEYS, "score",
+                             F.lit(threshold).cast("double").alias("threshold"), "is_anomaly")
+
+    return rows(by_forest, "isolation_forest", forest.threshold).union(rows(by_network, "lstm_autoencoder", network.threshold))
+
+
+def score_new_sequences(spark: SparkSession, root: str, train_until: str = "2025-08-29") -> DataFrame:
+    """Saves both models as fitted up to ``train_until`` and scores the later sequences with them."""
+    from ..session import scratch_path
+
+    daily, folder = read_table(spark, root, "daily_bars"), scratch_path(spark, "models/desk")
+    save_models(daily, train_until, folder)
+    return score_with_saved(daily, train_until, folder)

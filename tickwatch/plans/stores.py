@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import bars as B
 from ..operators import quality as Q
 from ..operators import store as ST
+from ..operators import trade_store
 from ..operators import trades as TR
 from ..session import scratch_path
 from ..sources import messages as M
@@ -21,6 +22,7 @@ from . import surveillance
 from .clock import PROCESSING_TIME
 
 SCENARIO_SEED = 42
+RUN_CUTS = ("2025-09-01", "2025-09-08")  # the stored feed arrived in three weekly runs
 
 # Files per event date in the written archive; raise with the daily volume
 # so files stay near a few hundred megabytes.
@@ -198,3 +200,21 @@ def check_known_symbols(spark: SparkSession, root: str) -> DataFrame:
     for name, rows in sources.items():
         write_split(Q.tag_known(rows, instruments), scratch_path(spark, f"checked/{name}"), flag="known")
     return Q.check_known_symbols(sources, instruments)
+
+
+def refresh_trade_store(spark: SparkSession, root: str, store: str | None = None,
+                        cuts: tuple[str, ...] = RUN_CUTS) -> DataFrame:
+    """Feeds the deliveries to the trade store in runs cut at arrival times; returns its daily bars.
+
+    ``store`` is the lasting folder, by default a fresh one.
+    """
+    store = store or scratch_path(spark, "stores/trades")
+    feed = read_table(spark, root, "trade_ticks")
+    for since, until in zip([None, *cuts], [*cuts, None], strict=True):
+        arrived = feed
+        if since:
+            arrived = arrived.where(F.col("ingested_at") >= F.lit(since).cast("timestamp"))
+        if until:
+            arrived = arrived.where(F.col("ingested_at") < F.lit(until).cast("timestamp"))
+        trade_store.add_trades(arrived, store, f"{since or 'start'} to {until or 'end'}")
+    return trade_store.read_daily_bars(spark, store)

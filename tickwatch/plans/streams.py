@@ -114,3 +114,24 @@ def stream_ingest_counts(spark: SparkSession, root: str) -> DataFrame:
     return counts.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
                       F.coalesce(F.sum("labelled"), F.lit(0)).cast("bigint").alias("labelled"))
 
+
+
+def preview_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The trade stream as printed on the console, all rows of all micro-batches."""
+    out = scratch_path(spark, "streams/preview")
+    records = _topic(spark, root, "trade_messages")
+    _run(Q.start_preview(records, out, scratch_path(spark, "checkpoints/preview")))
+    fields = "symbol string, price double, volume bigint, price_change_pct double, timestamp timestamp"
+    rows = Q.read_batches(spark, out)
+    return spark.createDataFrame([], fields) if rows is None else rows.drop("batch_id")
+
+
+def enrich_trade_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The trade topic published again with time columns; returns the new records, decoded."""
+    topic = scratch_path(spark, "topics/enriched_trades")
+    _run(Q.start_enriched_topic(_topic(spark, root, "trade_messages"), topic,
+                                scratch_path(spark, "checkpoints/enriched_trades"), PROCESSING_TIME))
+    records = spark.read.schema("key string, value string").json(topic)
+    added = F.from_json("value", "processing_time timestamp, hour int, minute int")
+    return M.parse_trades(records.withColumn("added", added), keep=["key", "added"]) \
+        .select("key", *TRADE_FIELDS, "added.*")

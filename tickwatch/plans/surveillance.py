@@ -8,6 +8,7 @@ nothing is collected. Bars are one-minute bars over every delivery in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import bars as B
 from ..operators import rules as R
@@ -81,3 +82,9 @@ def custom_rules(spark: SparkSession, root: str) -> DataFrame:
     registry.remove(R.PRICE_MANIPULATION)
     registry.add(R.price_manipulation_rule(-10.0))
     return R.apply_rules(_bars(spark, root), registry, as_of=PROCESSING_TIME)
+
+
+def evaluate_rules(spark: SparkSession, root: str) -> DataFrame:
+    """How well the rules find the bars that hold a trade labelled as a test pattern."""
+    labelled = {"anomalous": F.max(F.col("anomaly_type").isNotNull())}
+    return R.evaluate_rules(B.window_bars(read_table(spark, root, "trade_ticks"), extra=labelled))

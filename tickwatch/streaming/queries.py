@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..operators import bars as B
 from ..operators import rules as R
 from ..operators import store as ST
-from ..operators.trades import finish_running_stats, plus_nullable, running_totals
+from ..operators.trades import add_time_columns, finish_running_stats, plus_nullable, running_totals
 from ..sources import messages as M
 from ..schemas import ALERT_FIELDS, BAR_COLUMNS, TRADE_FIELDS
 
@@ -334,6 +334,22 @@ def start_console(df: DataFrame, mode: str = "append", trigger: dict | None = No
     return writer.trigger(**trigger).start() if trigger else writer.start()
 
 
+def start_preview(records: DataFrame, path: str, checkpoint: str, mode: str = "append", trigger: dict | None = None):
+    """Print each micro-batch of decoded trades, values in full, and keep all of its rows under ``path``."""
+    shown = M.parse_trades(records).select("symbol", "price", "volume", "price_change_pct", "timestamp")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, path, batch_id)
+        batch.sparkSession.read.parquet(per_batch_folder(path, batch_id)).show(truncate=False)
+
+    return (shown.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+            .outputMode(mode).trigger(**(trigger or {"availableNow": True})).start())
+
+
+def start_enriched_topic(records: DataFrame, topic_path: str, checkpoint: str, as_of=None):
+    """Publish every trade record again with its time columns, keyed by symbol."""
+    return M.write_records(M.encode_records(add_time_columns(M.parse_trades(records), as_of), "symbol"), topic_path, checkpoint)
+
 
 def start_live_surveillance(spark: SparkSession, bootstrap_servers: str, trades_topic: str,
                             alerts_topic: str, checkpoint: str, every: str = "10 seconds",
