@@ -7,8 +7,9 @@ their sets share at least 80 % of their union. No link is lost:
 1. Documents with equal sets form one class, known by its least id.
 2. Shingles are ordered from rare to common by a table of counts over the
    whole corpus (hashed to a fixed number of cells, so only the order, never
-   the result, is approximate). Two linked sets must share a shingle among
-   the first fifth of each, so only these are compared.
+   the result, is approximate). Two linked sets must share shingles among the
+   first fifth of each (of sets of equal size nearly half of these), so only
+   sets that share enough of them are compared.
 3. Partition: among the classes that share such a shingle, each is compared
    with the most typical one (whose shingles are the most common). Verified
    links give groups of similar documents.
@@ -29,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
@@ -149,6 +150,17 @@ def _linked(sent: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(9 * shared >= 4 * (F.size("x") + F.size("y"))).select("a", "b")
 
 
+def _least_shared(n: Column, m: Column) -> Column:
+    """45 times the first shingles that linked sets of these sizes have in common, at least.
+
+    Linked sets share 4/9 of n + m. What comes after the first shingles of the
+    set whose first ones end earlier is less than 4/5 of that set, so the other
+    shared ones are among the first of both. Between two sizes it is never less
+    than at both of them.
+    """
+    return 20 * (n + m) - 36 * F.greatest(n, m)
+
+
 def link_documents(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_shingles and component_id, the least id that links lead to."""
     spark = docs.sparkSession
@@ -161,18 +173,21 @@ def link_documents(docs: DataFrame) -> DataFrame:
     filled = rows.where("n > 0 and doc_id is not null")
     classes = filled.groupBy("a", "b", "n").agg(
         F.min("doc_id").alias("id"), F.any_value("typical").alias("typical"), F.any_value("first").alias("first"))
-    # rest: shingles from this one on, which bounds what two sets share if it is their first in common.
-    postings = classes.select("id", "n", "typical", F.posexplode("first").alias("at", "token")) \
-        .select("token", "id", "n", "typical", (F.col("n") - F.col("at")).alias("rest"))
-    typical_first = Window.partitionBy("token").orderBy(F.desc("typical"), "id", "n", F.desc("rest"))
-    shared = postings.withColumn("centre", F.first(F.struct("id", "n", "rest")).over(typical_first)) \
-        .where("id != centre.id").drop("typical")
+    # weight: how typical a class is, then its size; one number keeps the many postings small.
+    postings = classes.select(F.explode("first").alias("token"), "id", F.expr("shiftleft(typical, 32) | n").alias("weight"))
+    typical_first = Window.partitionBy("token").orderBy(F.desc("weight"), "id")
+    size = F.col("weight").bitwiseAND((1 << 32) - 1)
+    shared = postings.select(
+        "token", "id", size.alias("n"), F.first(F.struct("id", size.alias("n"))).over(typical_first).alias("centre"),
+        F.row_number().over(typical_first).alias("place"), F.lead("id").over(typical_first).alias("next")) \
+        .where("place > 1 or next is not null").drop("place", "next")
     shared.write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
 
-    may_link = "9 * least(rest, centre.rest) >= 4 * (n + centre.n)"
-    pairs = shared.where(may_link).groupBy(F.col("id").alias("a"), F.col("centre.id").alias("b")).count() \
-        .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")).checkpoint()
+    # A centre is counted only where it is the most typical; links missed for that are found between groups.
+    pairs = shared.where("id != centre.id and 5 * least(n, centre.n) >= 4 * greatest(n, centre.n)").groupBy(F.col("id").alias("a"), "n", "centre").count() \
+        .where(45 * F.col("count") >= _least_shared(F.col("n"), F.col("centre.n"))) \
+        .groupBy("a").agg(F.max_by("centre.id", F.struct("count", "centre.id")).alias("b")).checkpoint()
     nowhere = F.lit(None).cast("long").alias("to")
     centres = pairs.select(F.col("b").alias("id"), nowhere).distinct()
     copies = filled.select("doc_id", "a", "b", "n").join(
@@ -194,23 +209,25 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
 def _links_between(docs: DataFrame, shared: DataFrame, groups: DataFrame) -> DataFrame:
     """Links between different groups (a, centre b), found through their blocks' united shingles."""
-    members = shared.select("token", "id", "n", "rest").union(
-        shared.select("token", "centre.id", "centre.n", "centre.rest").distinct())
-    members = members.join(groups, F.col("id") == F.col("a"), "left").withColumn("component", F.coalesce("b", "id"))
-    several = members.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low < high").select("token")
-    members = members.join(several, "token").drop("a", "b").checkpoint()
+    members = shared.select("token", "id", "n").join(groups, F.col("id") == F.col("a"), "left") \
+        .select("token", "id", "n", F.coalesce("b", "id").alias("component"))
+    of_token = Window.partitionBy("token")
+    members = members.withColumn("low", F.min("component").over(of_token)).withColumn("high", F.max("component").over(of_token)) \
+        .where("low < high").drop("low", "high").checkpoint()
 
     sizes = members.select("id", "component", "n").distinct()
     ranked = Window.partitionBy("component", F.floor(F.log2("n") * 4)).orderBy("n", "id")
     blocks = sizes.withColumn("block", F.struct(
         F.col("component"), F.floor(F.log2("n") * 4).alias("size"), F.floor((F.row_number().over(ranked) - 1) / BLOCK).alias("part")))
     members = members.join(blocks.select("id", "n", "block"), ["id", "n"])
-    matrix = members.groupBy("token", "block").agg(F.min("n").alias("least_n"), F.max("rest").alias("most_rest"))
-    asks = members.select("token", F.col("id").alias("ask"), F.col("component").alias("of"), F.col("n").alias("ask_n"), "rest")
-    bound = asks.join(matrix, "token").where(
-        "of > block.component and 9 * least(rest, most_rest) >= 4 * (ask_n + least_n)") \
-        .groupBy("ask", "ask_n", "block").agg(F.min("least_n").alias("least_n")).checkpoint()
+    matrix = members.groupBy("token", "block").agg(F.min("n").alias("least_n"), F.max("n").alias("most_n"))
+    asks = members.select("token", F.col("id").alias("ask"), F.col("component").alias("of"), F.col("n").alias("ask_n"))
+    n = F.col("ask_n")
+    bound = asks.join(matrix, "token") \
+        .where("of > block.component and 5 * ask_n >= 4 * least_n and 5 * most_n >= 4 * ask_n") \
+        .groupBy("ask", "ask_n", "block").agg(F.count("*").alias("k"), F.min("least_n").alias("least_n"), F.max("most_n").alias("most_n")) \
+        .where(45 * F.col("k") >= F.least(_least_shared(n, F.col("least_n")), _least_shared(n, F.col("most_n")))) \
+        .drop("k", "most_n").checkpoint()
 
     inside = blocks.join(bound.select("block").distinct(), "block")
     ids = bound.select(F.col("ask").alias("id")).union(inside.select("id")).distinct() \
