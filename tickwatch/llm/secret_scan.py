@@ -2,8 +2,9 @@
 
 Known forms are assignments to names like ``password`` or ``token`` (values of
 12 characters or more), access keys and long hexadecimal numbers. Beyond them,
-values in the context of a credential (``login``, ``pwd``, ``passphrase`` and
-the like) count as secrets if guessing them would take too many tries. The
+values in the context of a credential (the same names, ``login``, ``pwd``,
+``passphrase`` and the like) count as secrets if guessing them would take too
+many tries. A value that lies within a known form is not reported again. The
 tries are those of the cheapest way to cut the value into common words, dates,
 repeats, keyboard walks and brute-force stretches, found by dynamic programming.
 
@@ -30,12 +31,22 @@ ASSIGN = re.compile(r"""(?:[pP][aA][sS][sS](?:[wW][oO][rR][dD]|[wW][dD])|[sS][eE
                     r"""|[aA][pP][iI]_?[kK][eE][yY])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-CONTEXT = re.compile(r"""(?i)\b(?:pwd|passphrase|passcode|pin|login|credentials?|auth|private_?key)\b["']?\x20*(?:[:=]|is\b)\x20*["']?([^\s"']{6,})""")
+#: A credential's name and what leads to its value; the short names only as whole parts of a name.
+CONTEXT = re.compile(r"""(?i)(?:passw(?:or)?d|secret|token|api_?key|(?<![^\W_])(?:pwd|passphrase|passcode|pin|login|credentials?|auth|private_?key))"""
+                     r"""["']?\x20*(?:[:=]|is\b)\x20*["']?""")
+VALUE = re.compile(r"""[^\s"']{6,}""")
 
 #: Common words in passwords, the most common first.
 WORDS = ["password", "qwerty", "dragon", "monkey", "letmein", "football", "baseball", "master", "sunshine", "shadow",
          "princess", "superman", "welcome", "admin", "login", "secret", "hello", "summer", "winter", "spring", "autumn",
          "love", "pass", "user", "test", "root", "guest", "changeme", "access", "server", "example", "company"]
+#: Words that say something about a credential, as in "the password is incorrect".
+WORDS += ["required", "incorrect", "invalid", "expired", "correct", "encrypted", "generated", "protected", "optional", "sensitive",
+          "disabled", "enabled", "missing", "stored", "changed", "accepted", "rejected", "provided", "available", "important",
+          "necessary", "mandatory", "temporary", "hidden", "visible", "displayed", "entered", "different", "forgotten", "private",
+          "confidential", "successful", "unavailable", "already", "always", "usually", "shared", "something", "nothing", "working",
+          "supported", "authenticated", "validated", "verified", "refreshed", "returned", "revoked", "created", "deleted", "updated",
+          "included", "unknown", "undefined", "needed", "simple", "safe", "secure", "unsafe", "insecure", "possible", "impossible"]
 RANK = {word: i + 1 for i, word in enumerate(WORDS)}
 ROWS = ["1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz"]
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01]))?")
@@ -74,13 +85,26 @@ def guesses(value: str) -> float:
     return math.exp(min(best[-1], 700))
 
 
+def _guessed(text: str, known: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
+    """The values in a credential's context that are hard to guess and in no known span (these by start)."""
+    i = reach = scored = 0
+    for m in CONTEXT.finditer(text):
+        if m.end() < scored or not (value := VALUE.match(text, m.end())):
+            continue  # the end of a value is no harder than the whole
+        start, scored = value.span()
+        while i < len(known) and known[i][1] <= start:
+            reach, i = max(reach, known[i][2]), i + 1
+        if start + len(value[0].rstrip(",;.:)]}>")) > reach and guesses(value[0]) >= LEAST_GUESSES:
+            yield "guess", start, scored
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """All spans (kind, start, end), by start and kind."""
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 12]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    found += [("guess", *m.span(1)) for m in CONTEXT.finditer(text) if guesses(m[1]) >= LEAST_GUESSES]
-    return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
+    found.sort(key=lambda s: s[1])
+    return sorted([*found, *_guessed(text, found)], key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
 def scan(docs: DataFrame) -> DataFrame:
