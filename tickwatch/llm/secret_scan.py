@@ -25,7 +25,7 @@ from .words import slabs
 
 KINDS = ["assign", "access", "hex", "guess"]
 LEAST_GUESSES = 1e10
-MAX_VALUE = 64  # of a longer value, as many characters make it hard enough
+PIECE = 20  # characters that a segment has at most
 
 ASSIGN = re.compile(r"""(?:[pP][aA][sS][sS](?:[wW][oO][rR][dD]|[wW][dD])|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]"""
                     r"""|[aA][pP][iI]_?[kK][eE][yY])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -50,6 +50,7 @@ WORDS += ["required", "incorrect", "invalid", "expired", "correct", "encrypted",
 RANK = {word: i + 1 for i, word in enumerate(WORDS)}
 ROWS = ["1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz"]
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01]))?")
+REPEAT = re.compile(r"(?is)(.{1,10}?)\1{2,}")
 PLAIN = str.maketrans("@013457$", "aoleasts")
 
 
@@ -60,14 +61,15 @@ def _alphabet(text: str) -> int:
 
 
 def guesses(value: str) -> float:
-    """Tries needed for the cheapest segmentation of a value."""
-    value = value[:MAX_VALUE]
+    """Tries needed for the cheapest segmentation of a value, or for its beginning if that takes LEAST_GUESSES."""
+    # A long repeat is as easy as one that fits a segment.
+    value = REPEAT.sub(lambda m: m[0][:PIECE // len(m[1]) * len(m[1])], value)
     brute, low = math.log(_alphabet(value)), value.lower()
     plain = low.translate(PLAIN)
     best = [0.0] + [math.inf] * len(value)
     for end in range(1, len(value) + 1):
         best[end] = best[end - 1] + brute
-        for start in range(max(0, end - 20), end - 2):
+        for start in range(max(0, end - PIECE), end - 2):
             piece, n = low[start:end], end - start
             cost = math.inf
             if rank := RANK.get(piece) or RANK.get(plain[start:end], 0) * 4:
@@ -82,6 +84,9 @@ def guesses(value: str) -> float:
                         cost = unit * brute + math.log(n // unit)
                         break
             best[end] = min(best[end], best[start] + cost + math.log(2))
+        least = min(best[max(0, end - PIECE + 1):end + 1])  # every longer segmentation goes on from one of these
+        if least >= math.log(LEAST_GUESSES):
+            return math.exp(min(least, 700))
     return math.exp(min(best[-1], 700))
 
 
