@@ -5,8 +5,9 @@ checked (parts of an address, digits, Luhn sum). They are the seeds of a search
 for identifiers without a known form: the two words before a seed are a
 lexical pattern, and other number-like values after the same words may be
 identifiers too. Patterns and values make a graph that Spark scores in turns: a
-pattern is as good as its values, a value as good as its best pattern. Values
-of high-confidence patterns are reported as ``id``.
+pattern is as good as its values, a value as good as its best pattern. So
+identifiers found after one pattern lead to others that hold no known form.
+Values of high-confidence patterns are reported as ``id``.
 
 Everything runs as DataFrame expressions and joins. Spans are in code points,
 the end exclusive. Null and empty texts have none. Rows may repeat: a found
@@ -34,7 +35,7 @@ FORMS = {
 CANDIDATE = r"(?<![A-Za-z0-9.@+-])[A-Z]{0,4}[0-9][0-9A-Z-]{4,40}(?![A-Za-z0-9@])"
 NEEDS = {"email": "@", "phone": "+", "ip": "."}  # a text without this has no such data
 
-TURNS, LEAST_SEEDS, CONFIDENCE = 3, 5, 0.8
+TURNS, CONFIDENCE = 3, 0.8
 SPAN = "struct<kind:string,start:bigint,end:bigint,value:string>"
 
 
@@ -97,10 +98,7 @@ def discover(docs: DataFrame) -> DataFrame:
         .select("doc_id", "text_key", "x.span.*", "x.seed").where("pattern != ''").write.parquet(f"{folder}/uses")
     uses = docs.sparkSession.read.parquet(f"{folder}/uses")
 
-    # Patterns without enough seeds can't reach the confidence, so only the others' values are scored.
-    edges = uses.groupBy("pattern", "value").agg(F.max("seed").alias("seed"))
-    useful = edges.groupBy("pattern").agg(F.count_if("seed").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
-    edges = edges.join(useful.select("pattern"), "pattern", "left_semi").checkpoint()
+    edges = uses.groupBy("pattern", "value").agg(F.max("seed").alias("seed")).checkpoint()
     values = edges.groupBy("value").agg(F.max(F.col("seed").cast("double")).alias("score"))
     for _ in range(TURNS):
         patterns = edges.join(values, "value").groupBy("pattern").agg((F.sum("score") / (F.count("*") + 0.5)).alias("trust"))
