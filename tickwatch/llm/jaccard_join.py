@@ -245,10 +245,13 @@ def _links_between(docs: DataFrame, shared: DataFrame, groups: DataFrame) -> Dat
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each component, the one with the least id, all columns as they were.
 
-    Of rows that repeat that id one stays. Rows without an id stay.
+    Of rows that repeat that id one stays, with the greatest text. Rows without an id stay.
     """
-    linked = link_documents(docs)
-    gone = linked.where("doc_id != component_id").select("doc_id").distinct()
-    if gone.count() <= BROADCAST_ROWS:
-        gone = F.broadcast(gone)
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    ids = link_documents(docs).where("doc_id is not null").groupBy("doc_id").agg(
+        F.max(F.col("doc_id") != F.col("component_id")).alias("gone"), F.count("*").alias("n")).where("gone or n > 1").checkpoint()
+    few = ids.count() <= BROADCAST_ROWS
+    some, repeated = (F.broadcast(x) if few else x for x in (ids.select("doc_id"), ids.where("not gone").select("doc_id")))
+    once = docs.join(some, "doc_id", "left_anti").select(docs.columns)
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    first = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max_by(row, F.struct("text")).alias("row"))
+    return once.union(first.select("row.*"))
