@@ -188,9 +188,15 @@ def pack(pieces: DataFrame, shards: int, tokens: int = TOKENS, documents: int |
         fill, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id bigint, offset bigint")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, tokens: int = TOKENS) -> DataFrame:
-    """Where each piece goes: doc_id, piece, start, length, ids_crc32, sequence_id, offset."""
+def pack_documents(docs: DataFrame, tokenizer: str, tokens: int = TOKENS, documents: int | None = None,
+                   cost: float | None = None) -> DataFrame:
+    """Where each piece goes: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
+
+    ``documents`` and ``cost`` limit the pieces of a sequence and the sum of
+    their squared lengths; without them only ``tokens`` does, which gives the
+    fewest sequences.
+    """
     shards = -(-docs.count() // SHARD) or 1
     pieces = tokenize(docs, tokenizer, tokens).select(
         "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"))
-    return pack(pieces, shards, tokens)
+    return pack(pieces, shards, tokens, documents, cost)
