@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -303,6 +304,28 @@ def test_load_instruments_settles_chains(spark):
     assert sorted(r.line_no for r in rejected.collect()) == [2, 4, 6, 7]
 
 
+def test_autoencoder_trains_while_sequences_stream_in(monkeypatch):
+    """Training starts with the first rows, and covers every row of each shard."""
+    from tickwatch.models import autoencoder as AE
+
+    taken, steps = [], []
+
+    def frames():
+        for i in range(6):
+            taken.append(i)
+            yield pd.DataFrame({"__shard": [i // 3] * 5, "sequence": [[[0.1 * i, 0.2]] * 4] * 5})
+
+    def counted(w, x, **_):
+        steps.append((len(taken), len(x)))
+        return 0.0, {k: np.zeros_like(v) for k, v in w.items()}
+
+    monkeypatch.setattr(AE, "loss_and_grads", counted)
+    weights = SimpleNamespace(value=AE.init_weights(2))
+    parts = pd.concat(AE._local_pass(weights, 1, 42, 4, "sequence", 0.0)(frames()))
+    assert steps[0] == (1, 4) and [n for _, n in steps] == [4, 4, 4, 3] * 2
+    assert parts.drop_duplicates("shard")[["shard", "n"]].values.tolist() == [[0, 15], [1, 15]]
+
+
 def test_autoencoder_loss_falls_across_shards(spark, tmp_path):
     from tickwatch.models import autoencoder as AE
     from tickwatch.models.store import load_autoencoder, save_autoencoder

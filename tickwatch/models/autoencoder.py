@@ -9,15 +9,18 @@ epochs without a better validation loss and keeps the best weights.
 
 Distribution (federated averaging, McMahan et al., AISTATS 2017): sequences
 are split into shards by a hash of their key. Each epoch the current weights
-are broadcast, every shard trains one local pass in its own ``applyInPandas``
-group, and the driver averages the returned weights by shard size. Only
+are broadcast, every shard trains one local pass on its sequences as they
+stream in, in an order drawn anew, so no task holds a whole shard. The driver
+averages the returned weights by shard size. Only
 weights (about 65,000 numbers) and per-shard losses reach the driver. The
 validation share is chosen by a seeded hash of the key, not by position.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
 
 import numpy as np
 import pandas as pd
@@ -189,20 +192,27 @@ def _stack(seqs) -> np.ndarray:
 
 
 def _local_pass(bc, epoch: int, seed: int, batch_size: int, column: str, dropout: float):
-    """One shard's local training pass from the broadcast weights."""
+    """Each shard's local training pass from the broadcast weights, over rows that come shard by shard."""
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    def train(shard: int, seqs: Iterator) -> pd.DataFrame:
         w = {k: v.copy() for k, v in bc.value.items()}
-        pdf = pdf.sort_values("__h")
-        x = _stack(pdf[column])
-        shard = int(pdf["__shard"].iloc[0])
         rng = np.random.default_rng([seed, epoch, shard])
-        order = rng.permutation(len(x))
-        batches = [x[order[i:i + batch_size]] for i in range(0, len(x), batch_size)]
-        w, loss = Adam().run(w, batches,
+        sizes = []
+
+        def batches():
+            while few := list(islice(seqs, batch_size)):
+                sizes.append(len(few))
+                yield _stack(few)
+
+        w, loss = Adam().run(w, batches(),
                              lambda wt, xb: loss_and_grads(wt, xb, dropout=dropout, rng=rng))
         return pd.DataFrame({"name": list(w), "values": [v.ravel() for v in w.values()],
-                             "n": len(x), "loss": loss, "shard": shard})
+                             "n": sum(sizes), "loss": loss, "shard": shard})
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for pdf in frames for row in zip(pdf["__shard"], pdf[column]))
+        for shard, part in groupby(rows, key=lambda row: row[0]):
+            yield train(int(shard), (seq for _, seq in part))
 
     return run
 
@@ -220,7 +230,7 @@ def fit_autoencoder(sequences: DataFrame, keys=("symbol", "end_date"), epochs: i
     spark = sequences.sparkSession
     checkpoint_root(spark)
     # Every epoch reads the sequences again: compute them once into the shared
-    # checkpoint folder, already partitioned by shard for the grouped passes.
+    # checkpoint folder, already partitioned by shard for the local passes.
     sequences = sequences.checkpoint(eager=True)
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
     data = sequences.select(*keys, column, h.alias("__h"))
@@ -237,7 +247,8 @@ def fit_autoencoder(sequences: DataFrame, keys=("symbol", "end_date"), epochs: i
         bc = spark.sparkContext.broadcast(weights)
 
         local_pass = _local_pass(bc, epoch, seed, batch_size, column, dropout)
-        parts = train.groupBy("__shard").applyInPandas(local_pass, WEIGHT_SCHEMA).toPandas()
+        mixed = train.sortWithinPartitions("__shard", F.xxhash64(F.lit(seed), F.lit(epoch), "__h"), *keys)
+        parts = mixed.select("__shard", column).mapInPandas(local_pass, WEIGHT_SCHEMA).toPandas()
         bc.unpersist()
         if parts.empty:
             raise ValueError("no training sequences after the validation split")
