@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from . import (
+    alignment,
     compression_quality,
     decontamination,
     jaccard_join,
@@ -21,7 +22,9 @@ from . import (
     language,
     packing,
     personal_data,
+    pieces,
     quality_rules,
+    repeats,
     secret_scan,
     toxicity,
 )
@@ -30,9 +33,9 @@ FOLDS, LANGUAGE_FOLDS, HELD_OUT_LANGUAGE = 5, 4, 2
 GOOD, TOXIC = 0.3, 0.5  # scores from which a text is taken as good, or as toxic
 
 
-def tokenizer_file() -> str:
-    """The vocabulary sequences are packed with, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names; unless told otherwise the one sequences are packed with."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _joined(spans: Column) -> Column:
@@ -114,3 +117,29 @@ def text_language(spark: SparkSession, root: str) -> DataFrame:
     held_out = labelled.fold(F.col("doc_id"), LANGUAGE_FOLDS) == HELD_OUT_LANGUAGE
     found = language.identify(docs, language.fit_profiles(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies go together in each text, and how common these links are in all texts."""
+    aligned = alignment.align(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    hashed = F.when(F.col("n_groups") > 0, _sha256(F.col("groups"))).otherwise("")
+    return alignment.count_links(aligned.withColumn("groups_sha256", hashed).drop("groups"))
+
+
+def piece_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """The token ids of each text, and the text that they decode to, as digests."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = pieces.encode(read_table(spark, root, "documents").select("doc_id", "text"), model)
+    digests = encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
+                             _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"))
+    return pieces.decode(digests, model).select("doc_id", "n_tokens", "ids_sha256", _sha256(F.col("decoded")).alias("decoded_sha256"))
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """The periodic runs of words in each text: their number, the one of most repeats, and digests of all and of the text without repeats."""
+    found = repeats.collapse_runs(docs)
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"),
+                                                                r["period"].cast("string")), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+                        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+                        _sha256(F.array_join(listed, "")).alias("runs_sha256"), _sha256(F.col("collapsed")).alias("collapsed_sha256"))
