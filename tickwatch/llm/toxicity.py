@@ -8,6 +8,8 @@ trees are boosted on the logistic loss; an isotonic step turns their sum into
 a chance, fitted on labelled documents that grew no tree.
 
 Null and empty texts have all features 0 and get the score of such a text.
+Repeated rows are scored alike. Without labelled texts of both kinds every text
+gets the share of toxic ones among the labels. An empty table gives an empty one.
 Only texts are read: no label, language, source or id takes part in a score.
 """
 
@@ -25,7 +27,7 @@ from .labelled import rising_steps
 from .words import NOT_ALPHANUMERIC, WHITE, find_words, slabs
 
 MOST_LABELLED = 1500
-LEXICON, LEAST_TEXTS, NEAR = 200, 5, 6
+LEXICON, LEAST_TEXTS, NEAR = 1000, 4, 6
 TREES, DEPTH, RATE, LEAF = 40, 3, 0.3, 10
 #: Words that address the reader, in English, German, French and Spanish.
 ADDRESS = ["you", "your", "yours", "yourself", "u", "ur", "du", "dich", "dir", "dein", "deine", "ihr", "euch",
@@ -88,8 +90,8 @@ def _lexicon(texts: pa.Array, label: np.ndarray) -> np.ndarray:
     clean = np.bincount(code, minlength=len(keys)) - toxic
     ratio = (toxic + 0.1) / max(label.sum(), 1) / ((clean + 0.5) / max((1 - label).sum(), 1))
     weight = np.where((toxic >= LEAST_TEXTS) & (ratio >= 8), toxic * np.log(ratio), 0)
-    strong = np.argsort(-weight, kind="stable")[:LEXICON]  # words of a few copied texts weigh little
-    return np.sort(keys[strong[(weight[strong] > 0) & (weight[strong] >= weight.max() / 4)]])
+    strong = np.argsort(-weight, kind="stable")[:LEXICON]
+    return np.sort(keys[strong[weight[strong] > 0]])
 
 
 def _grow(x: np.ndarray, gradient: np.ndarray, weight: np.ndarray, depth: int):
