@@ -156,3 +156,8 @@ def test_one_word_without_end(spark):
     assert (run.collapsed, tuple(run.most)) == ("ha", (0, 300_000, 1))
     row = alignment.count_links(alignment.align(table(spark, texts), BYTE_LEVEL, PIECES)).where("doc_id = 2").first()
     assert row.n_links > 0
+
+
+def test_decoding_null_ids(spark):
+    rows = spark.createDataFrame([(1, None), (2, []), (3, [450, 2])], "doc_id long, ids array<int>")
+    assert {r.doc_id: r.decoded for r in pieces.decode(rows, PIECES).collect()} == {1: "", 2: "", 3: SentencePieceProcessor(model_file=PIECES).decode([450, 2])}

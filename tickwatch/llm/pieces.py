@@ -18,11 +18,13 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
@@ -30,20 +32,24 @@ from sentencepiece import SentencePieceProcessor
 from .words import slabs
 
 SPACE = "▁"  # stands for a space in pieces
-KNOWN_PARTS, KNOWN_PAIRS = 100_000, 200_000
+KNOWN_PARTS, KNOWN_PAIRS = 150_000, 200_000
 _NEVER = float("-inf")
 
 
 class _Parts(dict):
-    """Ids of text parts as little-endian 32-bit numbers, worked out when first asked for."""
+    """Ids of text parts as 32-bit numbers, worked out when first asked for.
+
+    When there are too many, those not asked for since the last time go.
+    """
 
     def __init__(self, encode):
-        self.encode = encode
+        self.encode, self.older = encode, {}
 
     def __missing__(self, part: str) -> bytes:
         if len(self) >= KNOWN_PARTS:
+            self.older = self.copy()
             self.clear()
-        found = self[part] = np.array(self.encode(part), "<i4").tobytes()
+        found = self[part] = self.older.get(part) or array("i", self.encode(part)).tobytes()
         return found
 
 
@@ -59,7 +65,7 @@ class PieceEncoder:
         self.score = {library.id_to_piece(i): library.get_score(i) for i in normal}
         self.automaton = ahocorasick.Automaton()
         for piece in {*self.ids, *"".join(self.ids)}:
-            self.automaton.add_word(piece, piece)
+            self.automaton.add_word(piece, (piece, len(piece)))
         self.automaton.make_automaton()
         self.cuts = self._cuts()
         self.history = functools.cache(self._history)
@@ -107,11 +113,13 @@ class PieceEncoder:
         return [*first, (_NEVER, piece)], [*last, (_NEVER, piece)]
 
     def _compatible(self, left: str, right: str) -> bool:
-        """Whether merging the joined text of two tokens gives these two tokens.
+        """Whether merging the joined text of two tokens gives these two tokens; the left one is empty before a text.
 
         Both are built side by side, the higher score first and the left one on
         ties, until a merge across their boundary would come first.
         """
+        if not left:
+            return bool(self.history(right)[0])
         if left + right in self.score:
             return False
         ends, starts = self.history(left)[1], self.history(right)[0]
@@ -132,11 +140,10 @@ class PieceEncoder:
 
     def _encode_part(self, part: str) -> list[int]:
         last = [""] * (len(part) + 1)  # the last token of each prefix
-        for end, piece in self.automaton.iter(part):
-            if not last[end + 1]:
-                before = last[end + 1 - len(piece)]
-                if self.compatible(before, piece) if before else (len(piece) == end + 1 and self.history(piece)[0]):
-                    last[end + 1] = piece
+        compatible = self.compatible
+        for end, (piece, size) in self.automaton.iter(part):
+            if not last[end + 1] and compatible(last[end + 1 - size], piece):
+                last[end + 1] = piece
         ids: list[int] = []
         end = len(part)
         while end:
@@ -205,7 +212,10 @@ def decode(tokens: DataFrame, model: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = _library(definition.value)
         for batch in batches:
-            texts = [library.decode(ids.as_py() or []) for ids in batch["ids"]]
+            found = batch["ids"]
+            ids = found.flatten().to_numpy()
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(found), 0).to_numpy()).tolist()
+            texts = [library.decode(ids[start:end].tolist()) for start, end in zip([0, *ends], ends)]
             yield batch.append_column("decoded", pa.array(texts, pa.string()))
 
     return tokens.drop("decoded").mapInArrow(run, _with_column(tokens, "decoded", T.StringType()))
