@@ -32,7 +32,7 @@ from .words import WHITE, find_words, slabs
 TOKENS = 4096
 SEPARATOR = 1
 SHARD = 20_000  # documents packed together
-CACHED_WORDS = 1_000_000
+CACHED_WORDS, CACHED_PARTS = 1_000_000, 100_000  # about 40 and 25 MB
 
 
 class WordTokenizer:
@@ -56,15 +56,15 @@ class WordTokenizer:
         self.clear()
 
     def clear(self) -> None:
-        self.place: dict[int, int] = {}
-        if len(self.parts) > CACHED_WORDS // 2:
-            self.parts = {}
+        self.keys = np.zeros(0, np.uint64)  # of known words, ascending; their ids are ids[start:start + size]
+        self.start, self.size = np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
-        self.start, self.size = np.zeros((2, CACHED_WORDS + 1), np.int64)
 
     def _part(self, part: str) -> list[int]:
         found = self.parts.get(part)
         if found is None:
+            if len(self.parts) >= CACHED_PARTS:
+                self.parts.clear()
             text = part if part.isascii() else "".join(self.letters[b] for b in part.encode())
             found = self.parts[part] = [t.id for t in self.model.tokenize(text)]
         return found
@@ -78,23 +78,26 @@ class WordTokenizer:
         """The ids of all texts, and where those of each text start (with the end appended)."""
         words = find_words(texts, WHITE)
         keys, first, at = np.unique(words.key, return_index=True, return_inverse=True)
-        if len(self.place) + len(keys) > CACHED_WORDS:
+        if len(self.keys) + len(keys) > CACHED_WORDS:
             self.clear()
-            if len(keys) > CACHED_WORDS:  # one text with more words than are kept
-                self.start, self.size = np.zeros((2, len(keys) + 1), np.int64)
-        known, listed = self.place, keys.tolist()
-        places = np.fromiter((known.get(key, -1) for key in listed), np.int64, len(listed))
-        new, ids = np.flatnonzero(places < 0), []
-        for i, k in zip(new.tolist(), first[new].tolist(), strict=True):
+        place = np.searchsorted(self.keys, keys)
+        known = np.append(self.keys, np.uint64(0))[place] == keys
+        known &= place < len(self.keys)
+        ids, sizes = [], []
+        for k in first[~known].tolist():
             found = self._word(words.data[words.start[k]:words.end[k]].tobytes().decode())
-            places[i] = known[listed[i]] = len(known)
-            self.start[places[i]], self.size[places[i]] = self.used + len(ids), len(found)
             ids += found
+            sizes.append(len(found))
+        sizes = np.array(sizes, np.int32)
+        starts = self.used + np.cumsum(sizes, dtype=np.int32) - sizes
+        self.keys, self.start, self.size = (np.insert(old, place[~known], new) for old, new in (
+            (self.keys, keys[~known]), (self.start, starts), (self.size, sizes)))
         while self.used + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.ids[self.used:self.used + len(ids)] = ids
         self.used += len(ids)
-        start, size = self.start[places][at], self.size[places][at]
+        place = np.searchsorted(self.keys, keys)[at]
+        start, size = self.start[place].astype(np.int64), self.size[place]
         to = np.concatenate([[0], np.cumsum(size)])
         return self.ids[np.repeat(start - to[:-1], size) + np.arange(to[-1])], to[words.first]
 
@@ -146,11 +149,13 @@ def best_fit(lengths: np.ndarray, room: tuple[float, float, float], weights: tup
     """
     room, weights = np.array(room, float), np.array(weights, float)
     sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-    left, number, count = np.zeros((0, 3)), np.zeros(0, np.int64), 0
+    left, number = np.zeros((0, 3)), np.zeros(0, np.int64)
     order = np.argsort(-lengths, kind="stable")
+    count = int((lengths >= room[0]).sum())  # full pieces share with no other
+    sequence[order[:count]] = np.arange(count)
     least = lengths.min() if len(lengths) else 0
     grown, used = np.zeros((1024, 3)), 0
-    for i in order:
+    for i in order[count:]:
         need = np.array([lengths[i], 1, lengths[i] ** 2], float)
         left = grown[:used]
         fits = np.flatnonzero((left[:, 0] >= need[0]) & (left[:, 1] >= 1) & (left[:, 2] >= need[2]))
