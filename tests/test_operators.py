@@ -246,7 +246,8 @@ def test_forest_finds_planted_outlier(spark):
     pd.testing.assert_frame_equal(model.nodes, again.nodes)
 
 
-def test_running_stats_matches_brute_force(spark):
+@pytest.mark.parametrize("bucket, range_rows", [("1 minute", 200_000), ("1 day", 7)])
+def test_running_stats_matches_brute_force(spark, bucket, range_rows):
     rng = np.random.default_rng(11)
     base = dt.datetime(2025, 1, 2, 9, 0)
     rows = []
@@ -258,7 +259,7 @@ def test_running_stats_matches_brute_force(spark):
         rows.append((sym, price, vol, t, f"t{i:04d}", base))
     rows.append(rows[5])  # an exact repeat
     df = spark.createDataFrame(rows, TRADE_SCHEMA)
-    got = TR.running_stats(df, bucket="1 minute").toPandas()
+    got = TR.running_stats(df, bucket=bucket, range_rows=range_rows).toPandas()
     pdf = pd.DataFrame(rows, columns=["symbol", "price", "volume", "timestamp", "trade_id", "ingested_at"])
     pdf = pdf.sort_values(["timestamp", "trade_id"]).copy()
     key = pdf["symbol"].fillna("<null>")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .bars import ARCHIVE_TIE_ORDER, archive_view
 from .features import volume_ratio
 from .store import pick_per_key
 
@@ -56,6 +57,17 @@ def search_trades(archive: DataFrame, symbol: str | None = None, start_time=None
     return _ranked(df.orderBy(*order).limit(size), order)
 
 
+def search_deliveries(trades: DataFrame, **search) -> DataFrame:
+    """:func:`search_trades` over the archive view of a raw feed, in two steps.
+
+    The trades found are chosen from the few columns that decide it; only their
+    own deliveries (at most ``max_size`` ids) are then read whole.
+    """
+    chosen = search_trades(archive_view(trades.select("trade_id", "ingested_at", *ARCHIVE_TIE_ORDER)), **search)
+    found = trades.join(F.broadcast(chosen.select("trade_id")), "trade_id", "left_semi")
+    return search_trades(archive_view(found.select(*trades.columns)), **search)
+
+
 def _alert_order():
     return [F.col("detected_at").desc_nulls_last(), F.col("alert_id").asc_nulls_first(),
             F.col("alert_type").asc_nulls_first()]

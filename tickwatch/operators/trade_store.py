@@ -14,24 +14,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.runs import finished_runs, list_run
 from .bars import archive_view, daily_bars_from_trades
 from .store import upsert_trades
 
 
-def finished_runs(spark: SparkSession, store: str) -> list[Row]:
-    """The finished runs in order, one short row each: number, run and part."""
-    try:
-        return spark.read.parquet(f"{store}/runs").orderBy("number").collect()
-    except AnalysisException as e:
-        if e.getCondition() == "PATH_NOT_FOUND":
-            return []
-        raise
-
-
 def _trades(spark: SparkSession, store: str, parts: list[str]) -> DataFrame:
     return spark.read.parquet(*(f"{store}/parts/{p}/trades" for p in parts))
 
@@ -50,8 +40,7 @@ def add_trades(trades: DataFrame, store: str, run: str) -> None:
     rejected.write.parquet(f"{store}/parts/{part}/rejected")
     everything = _trades(spark, store, [*(r.part for r in done), part])
     daily_bars_from_trades(everything, {"last_arrival": F.max("ingested_at")}).write.parquet(f"{store}/parts/{part}/daily_bars")
-    listed = spark.createDataFrame([(len(done) + 1, run, part)], "number int, run string, part string")
-    listed.coalesce(1).write.mode("append").parquet(f"{store}/runs")
+    list_run(spark, store, len(done) + 1, run, part)
 
 
 def read_archive(spark: SparkSession, store: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_timestamp
+from ..session import checkpoint_root
 from .bars import window_bars
 from .joins import join_small
 from .rules import RuleRegistry, match_labels
@@ -137,8 +138,21 @@ def ingest_counts(trades: DataFrame) -> DataFrame:
     return trades.agg(F.count(F.lit(1)).alias("rows"), F.count("anomaly_type").alias("labelled"))
 
 
+RANGE_ROWS = 200_000  # rows of one symbol and time bucket sorted together, on average
+
+
+def _range_cuts(rows: DataFrame, keys: list[str], place: Column, range_rows: int) -> DataFrame:
+    """Where to cut each key's rows, ordered by ``place``, into ranges of about ``range_rows``.
+
+    One row in ``range_rows``, drawn by hash, is a cut, so keys with more rows
+    have more cuts and most keys none. The draw is the same whenever it is repeated.
+    """
+    drawn = F.pmod(F.xxhash64(*keys, place), F.lit(range_rows)) == 0
+    return rows.where(drawn).groupBy(*keys).agg(F.sort_array(F.collect_set(place)).alias("__cuts"))
+
+
 def running_totals(trades: DataFrame, arrival: str | Column = "ingested_at",
-                   bucket: str = "1 hour") -> DataFrame:
+                   bucket: str = "1 hour", range_rows: int = RANGE_ROWS) -> DataFrame:
     """Per row, the symbol's totals so far in ``(timestamp, trade_id, arrival)`` order.
 
     Adds ``run_volume`` (sum of non-NULL volumes, NULL while none),
@@ -146,21 +160,28 @@ def running_totals(trades: DataFrame, arrival: str | Column = "ingested_at",
     event time are left out and a NULL symbol is its own group.
 
     A single window over a whole symbol would sort a heavily traded instrument
-    in one task, so the scan runs in two levels: running sums within
-    ``(symbol, time bucket)``, plus the totals of the symbol's earlier buckets
-    from a small per-bucket table. The result equals the one-window result.
+    in one task, so the scan runs in two levels: running sums within ranges of
+    the symbol's rows, plus the totals of its earlier ranges from a small table
+    with one row per range. A range is a time bucket, or a piece of one that
+    has more than about ``range_rows`` rows. The result equals the one-window result.
     """
     arr = F.col(arrival) if isinstance(arrival, str) else arrival
     cols = trades.columns
     # NULL-free key columns stand for the (nullable) symbol, so partitioning,
     # aggregation and the offset join all use plain equality on the same keys
     # and the raw rows are shuffled only once.
-    keys = ["__sn", "__sv", "__bucket"]
+    bucket_keys = ["__sn", "__sv", "__bucket"]
+    keys = [*bucket_keys, "__range"]
     rows = (trades.where(F.col("timestamp").isNotNull())
             .withColumns({"__arr": arr,
                           "__sn": F.col("symbol").isNull(),
                           "__sv": F.coalesce(F.col("symbol"), F.lit("")),
                           "__bucket": F.window("timestamp", bucket).start}))
+    place = F.struct("timestamp", "trade_id", "__arr")
+    checkpoint_root(trades.sparkSession)
+    cuts = _range_cuts(rows, bucket_keys, place, range_rows).checkpoint()
+    rows = join_small(rows, cuts, bucket_keys, "left").withColumn(
+        "__range", F.coalesce(F.size(F.filter("__cuts", lambda cut: cut <= place)), F.lit(0))).drop("__cuts")
     # Rows tied on the order key are ranked by their remaining fields (NULL first).
     ties = [c for c in cols if c not in ("symbol", "timestamp", "trade_id") and c != arrival]
     within = Window.partitionBy(*keys).orderBy("timestamp", "trade_id", "__arr", *ties)
@@ -172,11 +193,11 @@ def running_totals(trades: DataFrame, arrival: str | Column = "ingested_at",
         F.count("price").over(upto).alias("__pc"),
         F.row_number().over(within).alias("__n"),
     )
-    # Bucket totals come from the already-partitioned window output: no new shuffle.
+    # One row per range; the raw rows are read a second time for them.
     totals = local.groupBy(*keys).agg(
         F.sum("volume").alias("vs"), F.sum("price").alias("ps"),
         F.count("price").alias("pc"), F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("__sn", "__sv").orderBy("__bucket") \
+    before = Window.partitionBy("__sn", "__sv").orderBy("__bucket", "__range") \
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *keys,
@@ -200,12 +221,12 @@ def plus_nullable(a: str, b: str) -> Column:
 
 
 def running_stats(trades: DataFrame, arrival: str | Column = "ingested_at",
-                  bucket: str = "1 hour") -> DataFrame:
+                  bucket: str = "1 hour", range_rows: int = RANGE_ROWS) -> DataFrame:
     """Per symbol in time order: cumulative volume, running average price, position.
 
     Order is ``(timestamp, trade_id, arrival)``; see :func:`running_totals`.
     """
-    return finish_running_stats(running_totals(trades, arrival, bucket), trades.columns)
+    return finish_running_stats(running_totals(trades, arrival, bucket, range_rows), trades.columns)
 
 
 def finish_running_stats(totals: DataFrame, columns: list[str]) -> DataFrame:

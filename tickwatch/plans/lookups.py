@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import lookups as L
-from ..operators import store as ST
+from ..operators.bars import ARCHIVE_TIE_ORDER, archive_view
 from ..sources.tables import read_table, read_tables, register_views
 from .stores import _latest_alerts
 
@@ -25,14 +25,9 @@ GROUP BY h.symbol, i.sector
 """
 
 
-def _archive(spark: SparkSession, root: str) -> DataFrame:
-    archive, _ = ST.upsert_trades(read_table(spark, root, "trade_ticks"))
-    return archive
-
-
-def search_trades(spark: SparkSession, root: str) -> DataFrame:
-    """The newest 100 archived trades, no filters."""
-    return L.search_trades(_archive(spark, root))
+def search_trades(spark: SparkSession, root: str, **search) -> DataFrame:
+    """The newest 100 archived trades, or those that the search's filters and size ask for."""
+    return L.search_deliveries(read_table(spark, root, "trade_ticks"), **search)
 
 
 def recent_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -76,8 +71,6 @@ def active_model(spark: SparkSession, root: str) -> DataFrame:
 
 def symbol_summary(spark: SparkSession, root: str) -> DataFrame:
     """Top 20 symbols of the archive; only the summarised columns are de-duplicated."""
-    from ..operators.bars import ARCHIVE_TIE_ORDER, archive_view
-
     trades = read_table(spark, root, "trade_ticks")
     return L.symbol_summary(archive_view(trades.select("trade_id", "ingested_at", *ARCHIVE_TIE_ORDER)))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import bars as B
 from ..operators import quality as Q
 from ..operators import store as ST
-from ..operators import trade_store
+from ..operators import daily_store, history_store, trade_store
 from ..operators import trades as TR
 from ..session import scratch_path
 from ..sources import messages as M
@@ -102,13 +102,14 @@ def upsert_alerts(spark: SparkSession, root: str) -> DataFrame:
     return _written(_latest_alerts(spark, root), "tables/latest_alerts")
 
 
-def append_alert_history(spark: SparkSession, root: str) -> DataFrame:
-    """Appends unseen alert ids from the alert topic to a history table; returns the appended rows."""
-    appended, rejected = ST.append_alert_history(
-        _decoded_alerts(spark, root), read_table(spark, root, "alert_history"),
-        created_at=PROCESSING_TIME, arrival=_arrival())
-    write_table(rejected, scratch_path(spark, "rejected/alert_history"))
-    return _written(appended, "tables/alert_history_appended")
+def append_alert_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Appends unseen alert ids from the alert topic to the lasting history; returns the appended rows.
+
+    ``store`` is the lasting folder, by default a fresh one.
+    """
+    return history_store.append_alerts(
+        _decoded_alerts(spark, root), store or scratch_path(spark, "stores/alert_history"),
+        read_table(spark, root, "alert_history"), created_at=PROCESSING_TIME, arrival=_arrival())
 
 
 def merge_daily_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -119,11 +120,16 @@ def merge_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     return ST.merge_daily_bars(daily, increments, overlap_only=True)
 
 
-def populate_daily_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Rolls the whole trade archive into the stored daily bars; returns the merged table."""
-    daily = read_table(spark, root, "daily_bars")
-    increments = B.daily_bars_from_trades(read_table(spark, root, "trade_ticks"))
-    return _written(ST.merge_daily_bars(daily, increments), "tables/daily_bars")
+def populate_daily_bars(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Rolls the whole trade archive into the stored daily bars; returns the merged table.
+
+    ``store`` is the lasting folder, by default a fresh one. Running again on
+    one store counts the archive once, as it then is.
+    """
+    store = store or scratch_path(spark, "stores/daily_bars")
+    increment = B.daily_bars_from_trades(read_table(spark, root, "trade_ticks"))
+    daily_store.merge_source(increment, store, "trade archive", read_table(spark, root, "daily_bars"))
+    return daily_store.read_daily_bars(spark, store)
 
 
 def load_instruments(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,9 @@ RocksDB with ``tickwatch.session.use_rocksdb_state``.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +29,11 @@ from ..operators import rules as R
 from ..operators import store as ST
 from ..operators.trades import add_time_columns, finish_running_stats, plus_nullable, running_totals
 from ..sources import messages as M
+from ..sources.runs import finished_runs, list_run
 from ..schemas import ALERT_FIELDS, BAR_COLUMNS, TRADE_FIELDS
 
 RECORD_KEEP = ["record_ts", "partition", "offset"]
+SNAPSHOTS = "_snapshots"  # beside the micro-batch folders; Spark's listings skip names with an underscore
 
 
 def decoded_trades(records: DataFrame) -> DataFrame:
@@ -67,11 +72,19 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     writer.format(fmt).save(per_batch_folder(root, batch_id))
 
 
+def ids_above(number: int) -> str:
+    """A file name pattern for the whole numbers above ``number``."""
+    digits = str(number)
+    same_length = [f"{digits[:i]}[{int(d) + 1}-9]{'?' * (len(digits) - i - 1)}" for i, d in enumerate(digits) if d != "9"]
+    return "{" + ",".join([*same_length, "?" * (len(digits) + 1) + "*"]) + "}"
+
+
 def read_batches(spark: SparkSession, root: str, schema: str | None = None,
-                 fmt: str = "parquet", before: int | None = None) -> DataFrame | None:
+                 fmt: str = "parquet", before: int | None = None, after: int | None = None) -> DataFrame | None:
     """All micro-batch folders under ``root`` (with a ``batch_id`` column), or None.
 
     None means no batch has been written yet (the folder is missing or empty).
+    With ``after``, the folders up to that batch are not even listed.
     """
     from pyspark.errors import AnalysisException
 
@@ -79,7 +92,7 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None,
     if schema:
         reader = reader.schema(schema)
     try:
-        df = reader.option("basePath", root).load(root)
+        df = reader.option("basePath", root).load(root if after is None else f"{root.rstrip('/')}/batch_id={ids_above(after)}")
     except AnalysisException as e:
         if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
@@ -98,6 +111,46 @@ def latest_batch(spark: SparkSession, root: str, before: int | None = None) -> D
     return None if newest is None else batches.where(F.col("batch_id") == F.lit(newest))
 
 
+def read_latest(spark: SparkSession, root: str, keys: Sequence[str], order: str,
+                before: int | None = None) -> DataFrame | None:
+    """The last row per key, by ``order``, over all micro-batches under ``root``; None if there are none.
+
+    Reads the newest snapshot that :func:`compact_batches` wrote and the
+    batches after it.
+    """
+    snapshots = finished_runs(spark, f"{root}/{SNAPSHOTS}")
+    rows = read_batches(spark, root, before=before, after=int(snapshots[-1].run) if snapshots else None)
+    if snapshots:
+        snapshot = spark.read.parquet(f"{root}/{SNAPSHOTS}/parts/{snapshots[-1].part}")
+        rows = snapshot if rows is None else snapshot.unionByName(rows)
+    return None if rows is None else ST.pick_per_key(rows, keys, order)
+
+
+def compact_batches(spark: SparkSession, root: str, keys: Sequence[str], order: str,
+                    partition_by: Sequence[str] = ()) -> int | None:
+    """Write the last row per key as a snapshot, so that readers skip the batches it covers.
+
+    Covers all batches but the newest, which its stream may still be writing,
+    and may run beside the stream. Returns the last batch covered, or None if
+    there was nothing to do. Files that it replaces stay until someone removes them.
+    """
+    snapshots = finished_runs(spark, f"{root}/{SNAPSHOTS}")
+    covered = int(snapshots[-1].run) if snapshots else None
+    batches = read_batches(spark, root, after=covered)
+    newest = None if batches is None else batches.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return None
+    rows = read_latest(spark, root, keys, order, before=newest)
+    upto, part = newest - 1, uuid.uuid4().hex
+    if upto < 0 or upto == covered:
+        return None
+    if partition_by:  # few files per date; adaptive execution splits heavy dates
+        rows = rows.hint("rebalance", *partition_by)
+    rows.write.partitionBy(*partition_by).parquet(f"{root}/{SNAPSHOTS}/parts/{part}")
+    list_run(spark, f"{root}/{SNAPSHOTS}", len(snapshots) + 1, str(upto), part)
+    return upto
+
+
 def run_available(query) -> None:
     """Drive a started query over everything available, then stop it."""
     query.processAllAvailable()
@@ -130,10 +183,13 @@ def start_live_bars(records: DataFrame, path: str, checkpoint: str, duration: st
 
 def latest_bars(spark: SparkSession, path: str) -> DataFrame | None:
     """Final state of an update-mode bar sink: each bar's latest emitted version."""
-    batches = read_batches(spark, path)
-    if batches is None:
-        return None
-    return ST.pick_per_key(batches, ["symbol", "window_start"], "batch_id").select(*BAR_COLUMNS)
+    bars = read_latest(spark, path, ["symbol", "window_start"], "batch_id")
+    return None if bars is None else bars.select(*BAR_COLUMNS)
+
+
+def compact_live_bars(spark: SparkSession, path: str) -> int | None:
+    """Keep each live bar's latest version in a snapshot, see :func:`compact_batches`."""
+    return compact_batches(spark, path, ["symbol", "window_start"], "batch_id")
 
 
 def start_trade_alerts(records: DataFrame, topic_path: str | None, checkpoint: str,
@@ -200,11 +256,13 @@ def start_archive(records: DataFrame, archive_path: str, rejected_path: str, che
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame | None:
     """The archive: one row per trade_id, the last-arriving record across all batches."""
-    batches = read_batches(spark, archive_path)
-    if batches is None:
-        return None
-    return ST.pick_per_key(batches.drop("event_date", "batch_id"), ["trade_id"], "__arrival") \
-        .select(*TRADE_FIELDS)
+    trades = read_latest(spark, archive_path, ["trade_id"], "__arrival")
+    return None if trades is None else trades.select(*TRADE_FIELDS)
+
+
+def compact_archive(spark: SparkSession, archive_path: str) -> int | None:
+    """Keep one row per archived trade in a snapshot by event date, see :func:`compact_batches`."""
+    return compact_batches(spark, archive_path, ["trade_id"], "__arrival", ["event_date"])
 
 
 def start_alert_store(records: DataFrame, history: DataFrame, latest_path: str, appended_path: str,
@@ -244,10 +302,13 @@ def start_alert_store(records: DataFrame, history: DataFrame, latest_path: str,
 
 
 def read_latest_alerts(spark: SparkSession, latest_path: str, key=("alert_id", "alert_type")):
-    batches = read_batches(spark, latest_path)
-    if batches is None:
-        return None
-    return ST.pick_per_key(batches.drop("batch_id"), list(key), "__arrival").select(*ALERT_FIELDS)
+    alerts = read_latest(spark, latest_path, list(key), "__arrival")
+    return None if alerts is None else alerts.select(*ALERT_FIELDS)
+
+
+def compact_latest_alerts(spark: SparkSession, latest_path: str, key=("alert_id", "alert_type")) -> int | None:
+    """Keep each alert's latest version in a snapshot, see :func:`compact_batches`."""
+    return compact_batches(spark, latest_path, list(key), "__arrival")
 
 
 def start_running_stats(records: DataFrame, output_path: str, state_path: str, checkpoint: str,
