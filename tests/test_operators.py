@@ -500,12 +500,13 @@ def test_messages_are_decoded_strictly(spark):
     # Made-up records: only the first is a sound trade.
     sound = '{"symbol": "ABC", "price": 1.5, "timestamp": "2025-09-01T12:30:00", "trade_id": "t1"}'
     values = [sound, sound + " junk", sound + ", " + sound, sound[:40], '["ABC"]', None,
+              sound.replace('"', "'"), sound + "] [{}", "[" + sound + "]",
               '{"symbol": 123, "trade_id": {"a": 1}, "timestamp": "12:30", "price": 2}',
               '{"symbol": "X", "timestamp": "2025"}']
     records = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "offset long, value string")
     got = [(r.symbol, r.price, str(r.timestamp or ""), r.trade_id) for r in M.parse_trades(records, ["offset"]).orderBy("offset").collect()]
     nothing = (None, None, "", None)
-    assert got == [("ABC", 1.5, "2025-09-01 12:30:00", "t1"), *[nothing] * 5, (None, 2.0, "", None), ("X", None, "", None)]
+    assert got == [("ABC", 1.5, "2025-09-01 12:30:00", "t1"), *[nothing] * 8, (None, 2.0, "", None), ("X", None, "", None)]
 
 
 def test_symbols_end_where_the_text_ends(spark):
@@ -532,3 +533,31 @@ def test_a_model_version_needs_all_its_keys(spark):
 MODEL_VERSIONS = ("model_name string, version string, model_type string, accuracy decimal(5,4), precision_score decimal(5,4), "
                   "recall decimal(5,4), f1_score decimal(5,4), training_date timestamp, active boolean, model_path string, "
                   "hyperparameters string, created_at timestamp")
+
+
+def test_bars_by_label_equal_plain_bars(spark):
+    rng = np.random.default_rng(3)
+    at = dt.datetime(2025, 9, 1, 10)
+    rows = [(["A", "B", None][i % 3], None if i % 11 == 0 else float(rng.integers(1, 50)) + 0.1, None if i % 7 == 0 else i,
+             None if i % 29 == 0 else at + dt.timedelta(seconds=int(rng.integers(-90, 300))), f"t{i}", at) for i in range(400)]
+    trades = spark.createDataFrame(rows, TRADE_SCHEMA).withColumn("kind", F.element_at(F.array(F.lit("x"), F.lit("y"), F.lit(None)), F.col("volume").cast("int") % 3 + 1))
+    key = lambda r: (str(r.symbol), r.window_start)
+    plain = sorted(B.window_bars(trades, "2 minutes").collect(), key=key)
+    labelled = B.window_bars_by_label(trades, "kind", "2 minutes")
+    bars = sorted(labelled.where("window_start is not null").collect(), key=key)
+    assert len(plain) == len(bars) > 6
+    for one, other in zip(plain, bars):
+        for name, value in one.asDict().items():
+            assert value == other[name] or math.isclose(value, other[name], rel_tol=1e-9, abs_tol=1e-12), name
+        assert sum(part.trades for part in other.labels) == one.trade_count
+    outside = labelled.where("window_start is null").select(F.inline("labels")).agg(F.sum("trades")).first()[0]
+    assert outside == sum(r[3] is None for r in rows)
+
+
+def test_backtest_reads_the_trades_once(spark, tmp_path):
+    folder = str(tmp_path / "trades")
+    spark.createDataFrame([("A", 1.0, 1, dt.datetime(2025, 9, 1), "t", dt.datetime(2025, 9, 1))], TRADE_SCHEMA) \
+        .withColumn("anomaly_type", F.lit("pump")).write.parquet(folder)
+    counts = TR.backtest_scenarios(spark.read.parquet(folder))
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+    assert [tuple(r) for r in counts.collect()] == [("pump", None, 1, 1)]

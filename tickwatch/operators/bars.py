@@ -54,8 +54,13 @@ def window_bars(trades: DataFrame, duration: str = "1 minute",
         trades.where(F.col("timestamp").isNotNull())
         .groupBy("symbol", F.window("timestamp", duration).alias("window"))
         .agg(*_bar_aggregates(["timestamp", "trade_id", arrival]), *(c.alias(n) for n, c in extra.items()))
-        .withColumns({"open_price": F.col("__first.__price"), "close_price": F.col("__last.__price")})
     )
+    return _finished_bars(bars, extra)
+
+
+def _finished_bars(bars: DataFrame, extra) -> DataFrame:
+    """The columns of a bar from its aggregates."""
+    bars = bars.withColumns({"open_price": F.col("__first.__price"), "close_price": F.col("__last.__price")})
     return bars.select(
         "symbol",
         F.col("window.start").alias("window_start"),
@@ -67,6 +72,37 @@ def window_bars(trades: DataFrame, duration: str = "1 minute",
     )
 
 
+def window_bars_by_label(trades: DataFrame, label: str, duration: str = "1 minute",
+                         arrival: str = "ingested_at") -> DataFrame:
+    """:func:`window_bars` with ``labels``, an array of (label, trades) per bar, in one pass over the trades.
+
+    Trades are aggregated by bar and label first; the labels' parts of a bar
+    then merge into the bar. Trades without an event time, which belong to no
+    bar, form a row per symbol with a NULL ``window_start``.
+    """
+    micros = F.expr(f"unix_micros(timestamp_seconds(0) + interval {duration}) - unix_micros(timestamp_seconds(0))")
+    at = F.unix_micros("timestamp")
+    start = at - F.pmod(at, micros)
+    parts = trades.groupBy("symbol", start.alias("start"), F.col(label).alias("label")) \
+        .agg(*_bar_aggregates(["timestamp", "trade_id", arrival]), F.count("price").alias("prices"))
+    part = F.struct("label", "trade_count", "prices", "avg_price", "price_stddev")
+    merged = parts.groupBy("symbol", "start").agg(
+        F.sum("trade_count").alias("trade_count"), F.sum("total_volume").alias("total_volume"),
+        F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"),
+        F.min("__first").alias("__first"), F.max("__last").alias("__last"),
+        F.sum("prices").alias("prices"), F.sum(F.col("avg_price") * F.col("prices")).alias("price_sum"),
+        F.collect_list(part).alias("parts"))
+    mean = F.try_divide("price_sum", "prices")
+    # squared deviations from the bar's mean: those within each part and those of the parts' means
+    squares = F.aggregate("parts", F.lit(0.0), lambda total, p: total + F.coalesce(p["price_stddev"] ** 2 * (p["prices"] - 1), F.lit(0.0))
+                          + F.coalesce((p["avg_price"] - F.col("avg_price")) ** 2 * p["prices"], F.lit(0.0)))
+    window = F.struct(F.timestamp_micros("start").alias("start"), F.timestamp_micros(F.col("start") + micros).alias("end"))
+    bars = merged.withColumns({"avg_price": mean, "window": window}).withColumns({
+        "price_stddev": F.when(F.col("prices") > 1, F.sqrt(squares / (F.col("prices") - 1))),
+        "labels": F.transform("parts", lambda p: F.struct(p["label"].alias("label"), p["trade_count"].alias("trades")))})
+    return _finished_bars(bars, ["labels"])
+
+
 # Tie order among deliveries of one trade with the same arrival (they should be
 # the same delivery): the greatest row wins, compared on these columns first,
 # then on the remaining ones in table order. Daily bars need only these, so a

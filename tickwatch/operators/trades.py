@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import as_timestamp
 from ..session import checkpoint_root
-from .bars import window_bars
+from .bars import window_bars_by_label
 from .joins import join_small
 from .rules import RuleRegistry, match_labels
 
@@ -104,33 +104,16 @@ def backtest_scenarios(labelled: DataFrame, rules=None, duration: str = "1 minut
     For each ``(anomaly_type, alert_type)``: ``trades`` counts rows of that
     label inside bars raising that type and ``bars`` the distinct such bars.
     ``alert_type`` is NULL for bars raising nothing; rows without an event
-    time count there with 0 bars. Label counts per bar are aggregated before
-    they meet the alerts, so the join is bar-sized, not trade-sized.
+    time count there with 0 bars. The trades are read once.
     """
     rules = list(RuleRegistry.default() if rules is None else rules)
-    bars = window_bars(labelled, duration, arrival)
-    # One row per bar and raised type, or one row with a NULL type for a quiet
-    # bar, in a single pass over the bars.
-    raised = bars.select(
-        F.col("symbol").isNull().alias("__sn"), F.coalesce("symbol", F.lit("")).alias("__sv"),
-        "window_start",
-        F.explode_outer(F.transform(match_labels(rules), lambda m: m["alert_type"])).alias("alert_type"))
-    timed = labelled.where(F.col("timestamp").isNotNull())
-    labels = (timed.groupBy(F.col("symbol").isNull().alias("__sn"),
-                            F.coalesce("symbol", F.lit("")).alias("__sv"),
-                            F.window("timestamp", duration).start.alias("window_start"),
-                            "anomaly_type")
-              .agg(F.count(F.lit(1)).alias("n")))
-    per_bar = labels.join(raised, ["__sn", "__sv", "window_start"], "inner")
-    counted = per_bar.groupBy("anomaly_type", "alert_type").agg(
-        F.sum("n").alias("trades"), F.count(F.lit(1)).alias("bars"))
-    untimed = (labelled.where(F.col("timestamp").isNull()).groupBy("anomaly_type")
-               .agg(F.count(F.lit(1)).alias("trades"))
-               .select("anomaly_type", F.lit(None).cast("string").alias("alert_type"), "trades",
-                       F.lit(0).cast("bigint").alias("bars")))
-    both = counted.unionByName(untimed)
-    return both.groupBy("anomaly_type", "alert_type").agg(
-        F.sum("trades").cast("bigint").alias("trades"), F.sum("bars").cast("bigint").alias("bars"))
+    in_bar = F.col("window_start").isNotNull()
+    types = F.when(in_bar, F.transform(match_labels(rules), lambda m: m["alert_type"]))
+    raised = window_bars_by_label(labelled, "anomaly_type", duration, arrival) \
+        .select("labels", in_bar.cast("bigint").alias("bar"), F.explode_outer(types).alias("alert_type"))
+    return (raised.select("bar", "alert_type", F.inline("labels"))
+            .groupBy(F.col("label").alias("anomaly_type"), "alert_type")
+            .agg(F.sum("trades").alias("trades"), F.sum("bar").alias("bars")))
 
 
 def ingest_counts(trades: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, VariantType
 
 from ..schemas import ALERT_FIELDS, ALERT_JSON, TOPIC_RECORD, TRADE_FIELDS, TRADE_JSON
 from ..session import ensure_utc
@@ -65,26 +65,34 @@ def record_arrival() -> Column:
 ISO_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?:Z|[+-][0-9]{2}:?[0-9]{2})?\z"
 
 
-def _decoded(records: DataFrame, schema, keep: list[str]) -> DataFrame:
-    """The message as ``msg`` and, to tell the JSON types of its fields, as ``raw``.
+def _is_text(field: StructField) -> bool:
+    """Whether only JSON texts are taken; times are checked by their form, and metadata keeps any value as JSON text."""
+    return isinstance(field.dataType, StringType) and field.name not in ("timestamp", "detected_at", "metadata")
 
-    The value is read as the only element of an array: text after the object
-    would otherwise go unnoticed. Anything but one object gives NULL.
+
+def _decoded(records: DataFrame, schema: StructType, keep: list[str]) -> DataFrame:
+    """The message as ``msg``, with text fields as variants, which know their JSON type.
+
+    The value is read as the first of two elements of an array. The second
+    holds the value's hash: text after the object, which would otherwise go
+    unnoticed, breaks the array or its length. Anything but one object gives NULL.
     """
     value = F.col("value").cast("string")
-    listed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), ArrayType(schema))
-    whole = (F.size(listed) == 1) & value.rlike(r"\}\s*\z")
-    return records.select(*keep, F.when(whole, F.get(listed, F.lit(0))).alias("msg"),
-                          F.when(whole, F.try_parse_json(value)).alias("raw"))
+    typed = StructType([StructField(f.name, VariantType() if _is_text(f) else f.dataType) for f in schema])
+    both = F.concat(F.lit("["), value, F.lit(',{"__end":'), F.xxhash64(value).cast("string"), F.lit("}]"))
+    listed = F.from_json(both, ArrayType(typed.add("__end", LongType())), {"allowSingleQuotes": "false"})
+    pair = records.select(*keep, listed.alias("pair"), F.xxhash64(value).alias("end"))
+    whole = (F.size("pair") == 2) & (F.get("pair", F.lit(1))["__end"] == F.col("end"))
+    return pair.select(*keep, F.when(whole, F.get("pair", F.lit(0))).alias("msg"))
 
 
-def _field(name: str, schema) -> Column:
-    """A field of the message; texts must be JSON texts, times full ISO times. Metadata stays JSON text."""
+def _field(name: str, schema: StructType) -> Column:
+    """A field of the message; texts must be JSON texts, times full ISO times."""
     value = F.col(f"msg.{name}")
     if name in ("timestamp", "detected_at"):
         return F.when(value.rlike(ISO_TIME), F.try_to_timestamp(value)).alias(name)
-    if isinstance(schema[name].dataType, StringType) and name != "metadata":
-        return F.when(F.schema_of_variant(F.try_variant_get("raw", f"$.{name}", "variant")) == "STRING", value).alias(name)
+    if _is_text(schema[name]):
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string")).alias(name)
     return value.alias(name)
 
 
