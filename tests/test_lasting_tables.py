@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from test_streaming import drop_files, record, stream
 from tickwatch.operators import daily_store, history_store, lookups, store
 from tickwatch.operators.bars import archive_view
+from tickwatch.plans import stores
 from tickwatch.schemas import HISTORY_COLUMNS
 from tickwatch.sources.runs import finished_runs
 from tickwatch.streaming import queries as Q
@@ -145,3 +146,23 @@ def test_search_reads_whole_rows_only_for_what_it_found(spark):
     for search in ({}, {"symbol": "A", "size": 5}, {"start_time": "2025-09-01 00:03:00", "size": 9}, {"symbol": "none"}):
         found = lookups.search_deliveries(trades, **search)
         assert found.collect() == lookups.search_trades(archive_view(trades), **search).collect()
+
+
+def test_heavy_dates_are_spread_over_files(spark, tmp_path):
+    at = dt.datetime(2025, 9, 1)
+    trades = spark.range(60_000).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("trade_id"), F.lit("A").alias("symbol"), F.lit("A.X").alias("symbol_full"), F.lit("a").alias("name"),
+        F.rand(1).alias("price"), F.col("id").alias("volume"), F.lit(0.0).alias("price_change_pct"),
+        F.when(F.col("id") < 50, F.lit(at + dt.timedelta(days=1))).otherwise(F.lit(at)).alias("timestamp"),
+        F.lit(None).cast("string").alias("anomaly_type"), F.lit(at).alias("ingested_at"))
+    trades.write.parquet(str(tmp_path / "trade_ticks.parquet"))
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1m")
+    try:
+        archive = stores.upsert_trades(spark, str(tmp_path))
+    finally:
+        spark.conf.set(setting, before)
+    files = [f.split("event_date=")[1][:10] for f in archive.inputFiles()]
+    assert files.count("2025-09-01") > 1 and files.count("2025-09-02") == 1
+    assert archive.count() == 60_000

@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import checkpoint_root
+from .quantiles import exact_quantile
 
 EULER_GAMMA = 0.5772156649
 
@@ -172,8 +173,7 @@ def fit_isolation_forest(flat: DataFrame, keys: list[str], n_trees: int = 100,
     model = IsolationForestModel(nodes, m, None, n_trees, seed)
     if contamination is not None:
         scores = score_isolation_forest(flat, model, keys, features)
-        q = scores.agg(F.percentile("score", contamination).alias("q")).first()["q"]
-        model.threshold = float(q)
+        model.threshold = exact_quantile(scores, "score", contamination)
     return model
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .quantiles import exact_quantile
+
 
 def step_mean_reconstruction(column: str = "sequence") -> Column:
     """Stand-in reconstruction: each feature's mean over the sequence, at every step.
@@ -46,12 +48,10 @@ def reconstruction_error(sequences: DataFrame, reconstructed: Column | None = No
 def calibrate_threshold(errors: DataFrame, quantile: float = 0.99, column: str = "error") -> DataFrame:
     """Exact quantile with linear interpolation; one row, none for no errors.
 
-    Exact percentiles hold one count per distinct value in the final task;
-    training errors are one per sequence, bounded by symbols times the
-    look-back days. For unbounded inputs use :func:`calibrate_threshold_approx`.
+    :func:`calibrate_threshold_approx` needs a single pass over the errors.
     """
-    return (errors.agg(F.percentile(column, quantile).alias("threshold"), F.count(column).alias("n"))
-            .where(F.col("n") > 0).select("threshold"))
+    threshold = exact_quantile(errors, column, quantile)
+    return errors.sparkSession.createDataFrame([] if threshold is None else [(threshold,)], "threshold double")
 
 
 def calibrate_threshold_approx(errors: DataFrame, quantile: float = 0.99, accuracy: int = 10_000,

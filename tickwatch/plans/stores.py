@@ -24,10 +24,6 @@ from .clock import PROCESSING_TIME
 SCENARIO_SEED = 42
 RUN_CUTS = ("2025-09-01", "2025-09-08")  # the stored feed arrived in three weekly runs
 
-# Files per event date in the written archive; raise with the daily volume
-# so files stay near a few hundred megabytes.
-ARCHIVE_FILES_PER_DATE = 4
-
 
 def _written(df: DataFrame, purpose: str, partition_by: list[str] | None = None, **layout) -> DataFrame:
     spark = df.sparkSession
@@ -73,12 +69,15 @@ def publish_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_trades(spark: SparkSession, root: str) -> DataFrame:
-    """Builds the trade archive, writes it partitioned by event date, returns it."""
+    """Builds the trade archive, writes it partitioned by event date, returns it.
+
+    Adaptive execution spreads a heavy date over several tasks and files, and
+    gives light dates to one task each, by ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+    """
     archive, rejected = ST.upsert_trades(read_table(spark, root, "trade_ticks"))
     write_table(rejected, scratch_path(spark, "rejected/trades"))
-    dated = archive.withColumn("event_date", F.to_date("timestamp"))
-    return _written(dated, "archive/trades", ["event_date"], files_per_partition=ARCHIVE_FILES_PER_DATE,
-                    bucket_by=["trade_id"], sort_by=["symbol", "timestamp"]).drop("event_date")
+    dated = archive.withColumn("event_date", F.to_date("timestamp")).hint("rebalance", "event_date")
+    return _written(dated, "archive/trades", ["event_date"], sort_by=["symbol", "timestamp"]).drop("event_date")
 
 
 def _decoded_alerts(spark: SparkSession, root: str) -> DataFrame:

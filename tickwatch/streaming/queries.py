@@ -102,13 +102,12 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None,
     return df
 
 
-def latest_batch(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest micro-batch folder under ``root`` (older than ``before``), or None."""
-    batches = read_batches(spark, root, before=before)
-    if batches is None:
-        return None
-    newest = batches.agg(F.max("batch_id")).first()[0]
-    return None if newest is None else batches.where(F.col("batch_id") == F.lit(newest))
+def preceding_batch(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """What the micro-batch before ``batch_id`` wrote, read from its folder alone; None before the first.
+
+    Micro-batches of a query are numbered without gaps.
+    """
+    return spark.read.parquet(per_batch_folder(root, batch_id - 1)) if batch_id else None
 
 
 def read_latest(spark: SparkSession, root: str, keys: Sequence[str], order: str,
@@ -333,7 +332,7 @@ def start_running_stats(records: DataFrame, output_path: str, state_path: str, c
         cached = [rows]
         try:
             local = running_totals(rows.drop(*RECORD_KEEP), arrival="__arrival")
-            prior = latest_batch(spark, state_path, before=batch_id)
+            prior = preceding_batch(spark, state_path, batch_id)
             if prior is not None:
                 prior = prior.select("symbol", *sums)
                 p = prior.select(F.col("symbol").alias("__s"), *[F.col(c).alias("p_" + c) for c in sums])
