@@ -67,17 +67,22 @@ class Tokenizers:
         self.first_size, self.second_size = (np.array([len(b) for b in found]) for found in (self.first_bytes, self.second_bytes))
 
     def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of both for one text; none if either doesn't keep its bytes."""
+        """The ids of both for one text; none if either doesn't keep its bytes.
+
+        Both cut the text without changing or leaving out characters, except that
+        the piece model reads its mark for spaces as a space, which is shorter.
+        So equal lengths mean equal bytes.
+        """
         none = np.zeros(0, np.int64)
         if not text:
             return none, none
         whole = " " + text
-        first = self.first.encode_ordinary(whole)
+        first = np.array(self.first.encode_ordinary(whole), np.int64)
         second = np.frombuffer(piece_encoder(self.model)(text), "<i4").astype(np.int64)
-        kept = whole.encode()
-        if b"".join(map(self.first_bytes.__getitem__, first)) != kept or b"".join(map(self.second_bytes.__getitem__, second.tolist())) != kept:
+        kept = len(whole.encode())
+        if self.first_size[first].sum() != kept or self.second_size[second].sum() != kept:
             return none, none
-        return np.array(first, np.int64), second
+        return first, second
 
 
 @functools.lru_cache(maxsize=1)
@@ -156,29 +161,34 @@ def _aligned(part: pa.RecordBatch, tokenizers: Tokenizers, table: list[bytes]) -
     n_a, n_b = (np.array([len(f[side]) for f in found], np.int64) for side in (0, 1))
     a, b = (np.concatenate([f[side] for f in found]) for side in (0, 1))
     to = last_of_group(np.cumsum(tokenizers.first_size[a]), np.cumsum(tokenizers.second_size[b])) - len(a)
-    last, group = np.unique(to, return_inverse=True)  # groups numbered in text order
+    is_last = np.zeros(len(to), bool)
+    is_last[to] = True
+    last, group = np.flatnonzero(is_last), (np.cumsum(is_last) - 1)[to]  # groups numbered in text order
     group_a, group_b = group[:len(a)], group[len(a):]
     doc_b = np.repeat(np.arange(len(found)), n_b)
     doc_of_group = doc_b[last]
     first_group = np.searchsorted(doc_of_group, np.arange(len(found) + 1))
 
     # the listing: ids by group, those of the first tokenizer ahead, with what follows each
-    order = np.argsort(np.concatenate([group_a * 2, group_b * 2 + 1]), kind="stable")
-    side = order >= len(a)
-    place = np.concatenate([group_a * 2, group_b * 2 + 1])[order]
-    ends = np.append(place[1:] != place[:-1], True)[:len(place)]
-    after = np.where(ends, np.where(side, 2, 1), 0).tolist()
-    ids = np.concatenate([a, b])[order].tolist()
+    many_a, many_b = (np.bincount(g, minlength=len(last)) for g in (group_a, group_b))
+    place_a = np.arange(len(a)) + (np.cumsum(many_b) - many_b)[group_a]
+    place_b = np.arange(len(b)) + np.cumsum(many_a)[group_b]
+    ids, after = np.empty(len(to), np.int64), np.zeros(len(to), np.int64)
+    ids[place_a], ids[place_b] = a, b
+    after[np.cumsum(many_a + many_b) - many_b - 1] = 1  # the last of a group's first ids
+    after[np.cumsum(many_a + many_b) - 1] = 2
+    ids, after = ids.tolist(), after.tolist()
     edges = np.concatenate([[0], np.cumsum(n_a + n_b)]).tolist()
     groups = [_listing(ids[i:j], after[i:j], table) for i, j in zip(edges, edges[1:])]
 
     # links of equal pairs within a document are added up
     at, left, right, links = _linked_pairs(group_a, a, group_b, b)
     doc = doc_of_group[at]
-    order = np.lexsort((right, left, doc))
-    doc, left, right, links = doc[order], left[order], right[order], links[order]
+    whole = (doc * len(tokenizers.first_bytes) + left) * len(tokenizers.second_bytes) + right
+    order = np.argsort(whole)
+    doc, left, right, links, whole = doc[order], left[order], right[order], links[order], whole[order]
     new = np.ones(len(doc), bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (left[1:] != left[:-1]) | (right[1:] != right[:-1])
+    new[1:] = whole[1:] != whole[:-1]
     start = np.flatnonzero(new)
     total = np.add.reduceat(links, start) if len(start) else links
     pairs = pa.StructArray.from_arrays([pa.array(left[start], pa.int32()), pa.array(right[start], pa.int32()), pa.array(total, pa.int64())],
