@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import NOT_ALPHANUMERIC, Words, find_words, slabs
+from .words import NOT_ALPHANUMERIC, Words, common_length, find_words, run_sums, slabs
 
 WINDOW = 10
 BLOCK_BYTES = 16 << 20
@@ -41,7 +41,9 @@ class Suffixes:
 
     ids: list[str | None]
     vocabulary: np.ndarray
-    windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # rows, item, position
+    first: np.ndarray  # words of item i are first[i]:first[i + 1]
+    sums: np.ndarray   # running sums of the words
+    windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]  # rows, word before, item, position
 
 
 @dataclass
@@ -70,51 +72,73 @@ def test_suffixes(ids: list[str | None], texts: list[str | None], window: int) -
         n = counts[items] - size + 1
         item = np.repeat(items, n)
         position = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        windows[size] = _rows(codes + 1, words.first[item] + position, size), item, position
-    return Suffixes(ids, vocabulary, windows)
+        at = words.first[item] + position
+        windows[size] = _rows(codes + 1, at, size), np.where(position > 0, codes[at - 1] + 1, 0), item, position
+    return Suffixes(ids, vocabulary, words.first, run_sums(words.key), windows)
 
 
 test_suffixes.__test__ = False  # a name that test collectors would take for a test
 
 
+def _after(rows: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Rows with the word before them appended, so that they sort by both."""
+    size = rows.dtype.itemsize
+    both = np.zeros((len(rows), size + 4), np.uint8)
+    both[:, :size] = rows.view(np.uint8).reshape(-1, size)
+    both[:, size:] = before.astype(">u4").view(np.uint8).reshape(-1, 4)
+    return both.view(f"S{size + 4}").ravel()
+
+
+def _ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of all ranges, and the range that each belongs to."""
+    n = high - low
+    which = np.repeat(np.arange(len(n)), n)
+    return which, np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + low[which]
+
+
 def search(words: Words, tests: Suffixes) -> Matches:
-    """All longest matches of the test suffixes in a shard of texts."""
+    """All longest matches of the test suffixes in a shard of texts.
+
+    A match starts where the words before it differ, so only such pairs of
+    places are listed, and each is then followed to its end.
+    """
     found = []
     if len(words.key) and len(tests.vocabulary):
         place = np.minimum(np.searchsorted(tests.vocabulary, words.key), len(tests.vocabulary) - 1)
         codes = np.where(tests.vocabulary[place] == words.key, place + 1, 0)
         known = np.concatenate([[0], np.cumsum(codes > 0)])
         last = np.repeat(words.first[1:], np.diff(words.first))
-        for size, (rows, item, position) in tests.windows.items():
+        before = np.concatenate([[0], codes[:-1]])
+        before[words.first[:-1][np.diff(words.first) > 0]] = 0
+        for size, (rows, left, item, position) in tests.windows.items():
             n = len(codes) - size + 1
             if n <= 0:
                 continue
             at = np.flatnonzero((known[size:] - known[:n] == size) & (np.arange(n) + size <= last[:n]))
             if not len(at):
                 continue
-            shard = _rows(codes, at, size)
+            shard = _after(_rows(codes, at, size), before[at])
             order = np.argsort(shard, kind="stable")
             shard = shard[order]
-            low, high = np.searchsorted(shard, rows, "left"), np.searchsorted(shard, rows, "right")
-            n = high - low
-            if not n.any():
+            low = np.searchsorted(shard, _after(rows, np.zeros(len(rows))), "left")
+            high = np.searchsorted(shard, _after(rows, np.full(len(rows), 2**32 - 1)), "right")
+            if not (low < high).any():
                 continue
-            which = np.repeat(np.arange(len(rows)), n)
-            hit = at[order[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + low[which]]]
-            found.append((item[which], position[which], hit, np.full(len(hit), size)))
+            same = _after(rows, left)  # these go on from an earlier place, unless nothing comes before
+            skip = np.where(left > 0, np.searchsorted(shard, same, "left"), low)
+            skipped = np.where(left > 0, np.searchsorted(shard, same, "right"), low)
+            for which, hit in (_ranges(low, skip), _ranges(skipped, high)):
+                found.append((item[which], position[which], at[order[hit]]))
     if not found:
         return Matches(*[np.zeros(0, np.int64)] * 5)
-    item, position, hit, size = map(np.concatenate, zip(*found, strict=True))
+    item, position, hit = map(np.concatenate, zip(*found, strict=True))
     text = np.searchsorted(words.first, hit, "right") - 1
     order = np.lexsort((hit, hit - position, item, text))
-    item, position, hit, size, text = (x[order] for x in (item, position, hit, size, text))
-    new = np.ones(len(hit), bool)  # where a window doesn't go on from the one before it
-    new[1:] = ((text[1:] != text[:-1]) | (item[1:] != item[:-1])
-               | (hit[1:] != hit[:-1] + 1) | (position[1:] != position[:-1] + 1))
-    at = np.flatnonzero(new)
-    to = np.append(at[1:], len(hit)) - 1
-    return Matches(text[at], item[at], position[at], hit[at] - words.first[text[at]],
-                   hit[to] + size[to] - hit[at])
+    item, position, hit, text = (x[order] for x in (item, position, hit, text))
+    start = tests.first[item] + position
+    most = np.minimum(tests.first[item + 1] - start, words.first[text + 1] - hit)
+    return Matches(text, item, position, hit - words.first[text],
+                   common_length(tests.sums, start, run_sums(words.key), hit, most))
 
 
 def _covered(words: Words, text: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:

@@ -111,6 +111,24 @@ def window_keys(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return key, at
 
 
+def run_sums(keys: np.ndarray) -> np.ndarray:
+    """Running sums of words, by which runs of them can be compared, see :func:`common_length`."""
+    total = np.zeros(len(keys) + 1, np.uint64)
+    np.cumsum(keys * _power_tables(len(keys) + 1)[0][:len(keys)], out=total[1:])
+    return total
+
+
+def common_length(a: np.ndarray, a_start: np.ndarray, b: np.ndarray, b_start: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """How many words agree from each start in ``a`` and in ``b`` on, ``most`` at the utmost; takes their running sums."""
+    inverse = _power_tables(max(len(a), len(b)))[1]
+    low, high = np.zeros_like(most), most.copy()
+    while (low < high).any():
+        middle = (low + high + 1) // 2
+        same = (a[a_start + middle] - a[a_start]) * inverse[a_start] == (b[b_start + middle] - b[b_start]) * inverse[b_start]
+        low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
+    return low
+
+
 def characters(data: np.ndarray) -> np.ndarray:
     """Running count of code points: entry i counts those that start before byte i."""
     total = np.zeros(len(data) + 1, np.int64)
