@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+from tickwatch.plans import streams
 from tickwatch.sources import messages as M
 from tickwatch.streaming import queries as Q
 
@@ -42,6 +43,16 @@ def test_late_trades_and_closed_windows(spark, tmp_path):
     assert bars == {"10:00": 2, "10:01": 3}
 
 
+def test_topic_stored_as_a_folder_of_files(spark, tmp_path):
+    rows = [record("S", clock, i) for i, clock in enumerate(["10:00:10", "10:00:20", "10:01:20", "10:05:00"])]
+    spark.createDataFrame(rows, M.TOPIC_RECORD).repartition(2).write.parquet(f"{tmp_path}/whole/trade_messages.parquet")
+    bars = streams.stream_final_bars(spark, f"{tmp_path}/whole").collect()
+    assert {r.window_start.strftime("%H:%M"): r.trade_count for r in bars} == {"10:00": 2, "10:01": 1}
+    assert streams.read_trade_stream(spark, f"{tmp_path}/whole").count() == 4
+    spark.createDataFrame([], M.TOPIC_RECORD).write.parquet(f"{tmp_path}/empty/trade_messages.parquet")
+    assert streams.stream_final_bars(spark, f"{tmp_path}/empty").count() == 0
+
+
 def test_restart_does_not_repeat(spark, tmp_path):
     src = tmp_path / "src"
     src.mkdir()

@@ -20,7 +20,11 @@ from .clock import PROCESSING_TIME
 
 
 def _topic(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return M.read_topic_stream(spark, "files", path=root, file_pattern=f"{name}.parquet")
+    """A stored topic as a stream, be it one file or a folder of files.
+
+    A stream takes a single file only from a pattern, hence the braces.
+    """
+    return M.read_topic_stream(spark, "files", path=f"{root.rstrip('/')}/{{{name}.parquet}}")
 
 
 def _run(query) -> None:
@@ -38,9 +42,9 @@ def read_trade_stream(spark: SparkSession, root: str) -> DataFrame:
 def stream_final_bars(spark: SparkSession, root: str) -> DataFrame:
     """Closed one-minute bars under a 30-second watermark, each emitted once."""
     out = scratch_path(spark, "streams/final_bars")
-    _run(Q.start_final_bars(_topic(spark, root, "trade_messages"), out,
-                            scratch_path(spark, "checkpoints/final_bars")))
-    return spark.read.parquet(out)
+    records = _topic(spark, root, "trade_messages")
+    _run(Q.start_final_bars(records, out, scratch_path(spark, "checkpoints/final_bars")))
+    return spark.read.schema(Q.watermarked_bars(records).schema).parquet(out)
 
 
 def stream_live_bars(spark: SparkSession, root: str) -> DataFrame:
