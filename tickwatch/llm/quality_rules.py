@@ -31,8 +31,7 @@ from .words import NEWLINE, WHITE, characters, find_words, mix, slabs, window_ke
 MIN_WORDS, MAX_REPEAT_PERCENT, REPEAT_WINDOW = 10, 20, 5
 SYMBOLS = b"#*$%&|<>"
 RISK, DELTA = 0.02, 0.05
-MAX_LABELLED = 50_000
-#: Candidate cut-offs of each measure: shares of words or characters, and characters a word.
+#: Candidate cut-offs of each measure, rising: shares of words or characters, and characters a word.
 SHARES = [0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7, 0.9]
 CANDIDATES = dict.fromkeys(["symbol_rate", "dup_line_rate", "repeat_rate", "capital_rate", "mark_rate"], SHARES) \
     | {"word_length": [5, 6, 7, 8, 10, 12, 15, 20, 30, 50]}
@@ -99,38 +98,41 @@ def upper_bound(rejected: int, n: int, delta: float) -> float:
     """The exact binomial (Clopper-Pearson) upper bound on a share, at confidence 1 - delta."""
     if rejected >= n:
         return 1.0
-    ways = [math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1) for i in range(rejected + 1)]
+    # The share lies above rejected / n, so terms this far below the last are under 1e-20 of it.
+    i = np.arange(max(0, rejected - 10 * math.isqrt(rejected) - 10), rejected + 1)
+    ways = np.array([math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) for k in i.tolist()])
     low, high = rejected / n, 1.0
     for _ in range(50):
         p = (low + high) / 2
-        tail = sum(math.exp(w + i * math.log(p) + (n - i) * math.log1p(-p)) for i, w in enumerate(ways)) if p < 1 else 0
+        tail = np.exp(ways + i * math.log(p) + (n - i) * math.log1p(-p)).sum() if p < 1 else 0
         low, high = (p, high) if tail > delta else (low, p)
     return high
 
 
-def fit_cutoffs(docs: DataFrame, labels: DataFrame, risk: float = RISK, delta: float = DELTA,
-                max_labelled: int = MAX_LABELLED) -> dict[str | None, dict[str, float]]:
-    """By stratum, the lowest safe cut-off of each measure.
+def fit_cutoffs(docs: DataFrame, labels: DataFrame, risk: float = RISK,
+                delta: float = DELTA) -> dict[str | None, dict[str, float]]:
+    """By stratum, the lowest safe cut-off of each measure, from all labelled good documents.
 
-    At most about ``max_labelled`` labelled good documents are used, picked by
-    a hash of their id; only they and the counts of rejections matter.
+    Texts are measured where they are stored. Only the number of candidate
+    cut-offs that each measure exceeds meets the labels.
     """
     good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    keep = max_labelled / max(good.count(), max_labelled)
-    good = good.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(keep * 1_000_000))
-    texts = docs.select("doc_id", "lang", "text").join(F.broadcast(good), "doc_id", "left_semi")
 
-    def rates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def exceeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slabs(batch, "text"):
                 m = measures(part["text"])
                 passed = pa.array(~base_failed(m))
-                yield pa.RecordBatch.from_arrays([part["lang"], *(pa.array(m[k].astype(float)) for k in RATES)],
-                                                 names=["lang", *RATES]).filter(passed)
+                over = (np.searchsorted(CANDIDATES[k], m[k]).astype(np.int8) for k in RATES)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["lang"], *map(pa.array, over)],
+                                                 names=["doc_id", "lang", *RATES]).filter(passed)
 
-    counts = texts.mapInArrow(rates, "lang string, " + ", ".join(f"{k} double" for k in RATES)).groupBy("lang").agg(
+    docs = docs.select("doc_id", "lang", "text")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    measured = docs.mapInArrow(exceeded, f"doc_id {kind}, lang string, " + ", ".join(f"{k} tinyint" for k in RATES))
+    counts = measured.join(good, "doc_id", "left_semi").groupBy("lang").agg(
         F.count("*").alias("n"),
-        *(F.count_if(F.col(k) > c).alias(f"{k}>{c}") for k in RATES for c in CANDIDATES[k])).collect()
+        *(F.count_if(F.col(k) > i).alias(f"{k}>{c}") for k in RATES for i, c in enumerate(CANDIDATES[k]))).collect()
     each = delta / max(1, len(counts) * len(RATES))
     cutoffs: dict[str | None, dict[str, float]] = {}
     for row in counts:
