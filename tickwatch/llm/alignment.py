@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from .words import slabs
 
 #: How a byte-level vocabulary cuts texts before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SIGNS = ["", ",", "|", ";"]  # after the last id of a text, another id, the first tokenizer's last of a group, and a group
 BROADCAST_PAIRS = 500_000  # id pairs sent to all executors: about 10 MB
 
 
@@ -127,8 +129,11 @@ def _linked_pairs(group: np.ndarray, first: np.ndarray, group2: np.ndarray, seco
     return at[left], a[left], b[right], n_a[left] * n_b[right]
 
 
-def _listing(ids: list[int], after: list[int], table: list[bytes]) -> str:
-    return b"".join([table[3 * i + s] for i, s in zip(ids, after)])[:-1].decode()
+def _listings(ids: np.ndarray, after: np.ndarray, edges: np.ndarray, shown: pa.Array) -> pa.Array:
+    """The ids between neighbouring edges as one text each; ``shown`` has every id with each of ``SIGNS`` after it."""
+    parts = shown.take(pa.array(len(SIGNS) * ids + after))
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(parts))])[edges]
+    return pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(ends.astype(np.int32)), parts.buffers()[2] or pa.py_buffer(b""))
 
 
 def align(docs: DataFrame, byte_level: str, model: str) -> DataFrame:
@@ -145,17 +150,17 @@ def align(docs: DataFrame, byte_level: str, model: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = _tokenizers(*definitions.value)
         most = max(len(tokenizers.first_bytes), len(tokenizers.second_bytes))
-        table = [b"%d%c" % (i, s) for i in range(most) for s in b",|;"]
+        shown = pa.array([f"{i}{sign}" for i in range(most) for sign in SIGNS])
         for batch in batches:
             for part in slabs(batch, "text"):
-                yield _aligned(part, tokenizers, table)
+                yield _aligned(part, tokenizers, shown)
 
     docs = docs.select("doc_id", "text")
     return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_a bigint, n_b bigint, n_groups bigint, "
                                 "groups string, pairs array<struct<a: int, b: int, links: bigint>>")
 
 
-def _aligned(part: pa.RecordBatch, tokenizers: Tokenizers, table: list[bytes]) -> pa.RecordBatch:
+def _aligned(part: pa.RecordBatch, tokenizers: Tokenizers, shown: pa.Array) -> pa.RecordBatch:
     """The rows of :func:`align` for one slab of documents."""
     found = [tokenizers(text.as_py()) for text in part["text"]]
     n_a, n_b = (np.array([len(f[side]) for f in found], np.int64) for side in (0, 1))
@@ -173,13 +178,13 @@ def _aligned(part: pa.RecordBatch, tokenizers: Tokenizers, table: list[bytes]) -
     many_a, many_b = (np.bincount(g, minlength=len(last)) for g in (group_a, group_b))
     place_a = np.arange(len(a)) + (np.cumsum(many_b) - many_b)[group_a]
     place_b = np.arange(len(b)) + np.cumsum(many_a)[group_b]
-    ids, after = np.empty(len(to), np.int64), np.zeros(len(to), np.int64)
+    ids, after = np.empty(len(to), np.int64), np.ones(len(to), np.int64)
     ids[place_a], ids[place_b] = a, b
-    after[np.cumsum(many_a + many_b) - many_b - 1] = 1  # the last of a group's first ids
-    after[np.cumsum(many_a + many_b) - 1] = 2
-    ids, after = ids.tolist(), after.tolist()
-    edges = np.concatenate([[0], np.cumsum(n_a + n_b)]).tolist()
-    groups = [_listing(ids[i:j], after[i:j], table) for i, j in zip(edges, edges[1:])]
+    after[np.cumsum(many_a + many_b) - many_b - 1] = 2  # the last of a group's first ids
+    after[np.cumsum(many_a + many_b) - 1] = 3
+    edges = np.concatenate([[0], np.cumsum(n_a + n_b)])
+    after[edges[1:][n_a > 0] - 1] = 0
+    groups = _listings(ids, after, edges, shown)
 
     # links of equal pairs within a document are added up
     at, left, right, links = _linked_pairs(group_a, a, group_b, b)
@@ -195,7 +200,7 @@ def _aligned(part: pa.RecordBatch, tokenizers: Tokenizers, table: list[bytes]) -
                                        names=["a", "b", "links"])
     offsets = np.searchsorted(doc[start], np.arange(len(found) + 1))
     return pa.RecordBatch.from_arrays(
-        [part["doc_id"], pa.array(n_a), pa.array(n_b), pa.array(np.diff(first_group)), pa.array(groups, pa.string()),
+        [part["doc_id"], pa.array(n_a), pa.array(n_b), pa.array(np.diff(first_group)), groups,
          pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pairs)],
         names=["doc_id", "n_a", "n_b", "n_groups", "groups", "pairs"])
 
