@@ -24,10 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from .labelled import rising_steps
-from .words import NOT_ALPHANUMERIC, WHITE, find_words, slabs
+from .words import NOT_ALPHANUMERIC, WHITE, Words, find_words, mix, slabs
 
 MOST_LABELLED = 1500
-LEXICON, LEAST_TEXTS, NEAR = 1000, 4, 6
+LEXICON, LEAST_TEXTS, NEAR, BESIDE, BY_CHANCE = 1000, 4, 6, 2, 0.1
 TREES, DEPTH, RATE, LEAF = 40, 3, 0.3, 10
 #: Words that address the reader, in English, German, French and Spanish.
 ADDRESS = ["you", "your", "yours", "yourself", "u", "ur", "du", "dich", "dir", "dein", "deine", "ihr", "euch",
@@ -81,17 +81,44 @@ def features(texts: pa.Array, lexicon: np.ndarray) -> np.ndarray:
                             count(capital) / chars, count(mark) / chars, count(inner) / np.maximum(n, 1), np.log1p(n)])
 
 
+def _passages(words: Words, label: np.ndarray) -> np.ndarray:
+    """The words that stand in a passage not seen before: they and their neighbours, once for each label."""
+    of, at = words.text, np.arange(len(words.key))
+    passage = label[of].astype(np.uint64)
+    for step in range(-BESIDE, BESIDE + 1):
+        other = np.clip(at + step, 0, len(at) - 1)
+        inside = (other == at + step) & (of[other] == of)
+        passage = mix(passage + np.where(inside, words.key[other], np.uint64(step + BESIDE)))
+    return np.unique(passage, return_index=True)[1]
+
+
 def _lexicon(texts: pa.Array, label: np.ndarray) -> np.ndarray:
-    """Keys of the words most typical of toxic texts, by the ratio of the shares of texts that hold them."""
+    """Keys of the words that toxic texts hold far more often than others, beyond what chance explains.
+
+    Passages that texts share count once, so that copies of a toxic text don't
+    make all its words insults. Among the words taken, at most a share of
+    ``BY_CHANCE`` is expected to owe its surplus in toxic texts to chance.
+    """
     words = find_words(texts, NOT_ALPHANUMERIC, lower=True)
-    held = np.unique(np.rec.fromarrays([words.text, words.key]))
-    keys, code = np.unique(held.f1, return_inverse=True)
-    toxic = np.bincount(code, weights=label[held.f0], minlength=len(keys))
-    clean = np.bincount(code, minlength=len(keys)) - toxic
-    ratio = (toxic + 0.1) / max(label.sum(), 1) / ((clean + 0.5) / max((1 - label).sum(), 1))
-    weight = np.where((toxic >= LEAST_TEXTS) & (ratio >= 8), toxic * np.log(ratio), 0)
-    strong = np.argsort(-weight, kind="stable")[:LEXICON]
-    return np.sort(keys[strong[weight[strong] > 0]])
+    new = _passages(words, label)
+    of, key = words.text[new], words.key[new]
+    held = np.unique(mix(key ^ mix(of.astype(np.uint64))), return_index=True)[1]
+    keys, code = np.unique(key[held], return_inverse=True)
+    toxic = np.bincount(code, weights=label[of[held]], minlength=len(keys))
+    n = np.bincount(code, minlength=len(keys))
+    often = toxic >= LEAST_TEXTS
+    keys, toxic, clean = keys[often], toxic[often], (n - toxic)[often]
+    if not len(keys) or label.all():
+        return keys[:0]
+    share, found = label.mean(), toxic / (toxic + clean)
+    # Chernoff's bound: the logarithm of the chance of so many toxic texts is at most minus this.
+    surplus = toxic * np.log(found / share) + clean * np.log(np.maximum(1 - found, 1e-300) / (1 - share))
+    ratio = (toxic + 0.1) / label.sum() / ((clean + 0.5) / (1 - label).sum())
+    surplus[ratio < 8] = 0
+    strong = np.argsort(-surplus, kind="stable")
+    # Benjamini and Hochberg's procedure, over all words that so many texts hold.
+    sure = np.flatnonzero(surplus[strong] >= np.log((n >= LEAST_TEXTS).sum() / (BY_CHANCE * np.arange(1, len(keys) + 1))))
+    return np.sort(keys[strong[:min(LEXICON, sure[-1] + 1 if len(sure) else 0)]])
 
 
 def _grow(x: np.ndarray, gradient: np.ndarray, weight: np.ndarray, depth: int):
