@@ -28,3 +28,16 @@ def test_equals_percentile(spark, case):
 
 def test_without_values(spark):
     assert exact_quantile(spark.createDataFrame([(None,)], "score double"), "score", 0.5) is None
+
+
+def test_computes_each_value_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(i):
+        computed.add(1)
+        return None if i % 4 == 0 else float(i)
+
+    rows = spark.range(1, 101).select(score("id").alias("score"))
+    assert exact_quantile(rows, "score", 0.5) == 50.0
+    assert computed.value == 100

calibrate_threshold: compute each error once for the exact quantile

Symptom: calibrate_threshold spent nearly all its CPU in the one stage that writes the errors for the quantile (28 of about 30 task seconds for 5,420 daily bars).
Evidence: the filter on NULL errors was moved below the scaling and error steps, so the plan repeated their nested array expressions inside the filter for every sequence.
Fix: exact_quantile checkpoints the values first and drops NULLs from the checkpoint, where the filter has nothing left to repeat.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 870 -> 166 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 146 -> 4 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 4850 -> 266 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 431 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 939 -> 175 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 166 -> 3 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -22,7 +22,9 @@ def exact_quantile(rows: DataFrame, column: str, quantile: float, few: int = FEW
     and goes on with the values inside until few are left.
     """
     checkpoint_root(rows.sparkSession)
-    values = rows.select(F.col(column).cast("double").alias("v")).where("v is not null").checkpoint()
+    # NULLs are dropped after the checkpoint: the optimizer would move the filter below
+    # the steps that compute the values, and so compute every value a second time.
+    values = rows.select(F.col(column).cast("double").alias("v")).checkpoint().where("v is not null")
     n = values.count()
     if n <= few:
         return values.agg(F.percentile("v", quantile)).first()[0]
