@@ -231,6 +231,16 @@ def test_constant_sequence_has_zero_error(spark):
     assert errs[("T",)].error == pytest.approx(1.5)
 
 
+def test_step_means_are_taken_once_per_sequence(spark):
+    cases = [(None, None), ([], []), ([None, [1.0]], [None, None]), ([[], []], [[], []]),
+             ([[1.0, None], [2.0, 3.0]], [[1.5, None]] * 2), ([[1.0], [2.0, 3.0]], [[1.5]] * 2)]
+    seqs = spark.createDataFrame([(i, s) for i, (s, _) in enumerate(cases)], "i int, sequence array<array<double>>")
+    means = seqs.select("i", RC.step_mean_reconstruction().alias("means"))
+    assert [r.means for r in means.orderBy("i").collect()] == [m for _, m in cases]
+    # one transform over the features; a second one around it would take the means anew at every step
+    assert means._jdf.queryExecution().optimizedPlan().toString().count("transform(") == 1
+
+
 def test_forest_finds_planted_outlier(spark):
     rng = np.random.default_rng(3)
     rows = [(f"k{i}", rng.normal(0, 1, 6).tolist()) for i in range(400)]
