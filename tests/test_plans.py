@@ -11,6 +11,7 @@ from tickwatch.operators import bars as B
 from tickwatch.operators import features as FT
 from tickwatch.operators import rules as R
 from tickwatch.operators import store as ST
+from tickwatch.plans import models
 from tickwatch.sources.tables import read_table
 from tickwatch.streaming import queries as Q
 from tickwatch.sources import messages as M
@@ -59,6 +60,11 @@ def test_feature_path_is_jvm_only(spark):
     assert text.count("Exchange hashpartitioning") == 1
 
 
+def test_flagged_errors_are_not_computed_again(spark):
+    plan = plan_text(models.score_autoencoder(spark, data_dir("sf0.001")))
+    assert "Window" not in plan and "FileScan" not in plan
+
+
 def test_lookback_filter_reaches_the_scan(spark):
     daily = read_table(spark, data_dir("sf0.001"), "daily_bars")
     text = plan_text(FT.history_lookback(daily, dt.date(2025, 9, 12), 30))
